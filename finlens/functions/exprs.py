@@ -64,7 +64,7 @@ def parse_whole_number(c: str | Column) -> Column:
 
 
 def parse_date(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
-    return F.try_to_date(F.trim(col(c)), F.lit(fmt))
+    return F.try_to_date(F.trim(col(c)), fmt)
 
 
 def blank_to_null(c: str | Column) -> Column:
