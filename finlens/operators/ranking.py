@@ -26,26 +26,40 @@ def _sort_key(c: Column, descending: bool, nulls_first: bool) -> Column:
     return c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
 
 
-def _prefix_within_ranges(table: DataFrame, keys: list[str], order: list[Column], weight: str, n: int) -> DataFrame:
-    """Add ``_before``: the sum of ``weight`` over rows ordered before each row
-    within its ``keys`` group. Rows are range-partitioned on (keys, order)."""
+def prefix_sums(
+    table: DataFrame, keys: Sequence[str], order: Sequence[Column], weights: dict[str, str], ranges: int | None = None
+) -> DataFrame:
+    """For each row add ``weights[w]``: the sum of column ``w`` over the rows
+    ordered strictly before it within its ``keys`` group.
+
+    Rows are range-partitioned on (keys, order), summed inside each range in
+    parallel and shifted by the totals of the earlier ranges of the same
+    group (a table with one row per range and group).
+    """
+    keys = list(keys)
+    n = _ranges(table, ranges)
     bucketed = table.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *order).withColumn(
         "_rb", F.spark_partition_id()
     )
     local_w = Window.partitionBy("_rb", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_local", F.coalesce(F.sum(weight).over(local_w), F.lit(0)))
-    # One row per (range, group): the weight each range holds for the group.
-    sizes = local.groupBy("_rb", *keys).agg(F.sum(weight).alias("_size"))
-    offsets = sizes.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_size").over(Window.partitionBy(*keys).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select(F.col("_rb").alias("_ob"), *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)], "_off")
+    local = bucketed.withColumns(
+        {f"_local_{w}": F.coalesce(F.sum(w).over(local_w), F.lit(0)) for w in weights}
+    )
+    sizes = local.groupBy("_rb", *keys).agg(*[F.sum(w).alias(f"_size_{w}") for w in weights])
+    earlier = Window.partitionBy(*keys).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        F.col("_rb").alias("_ob"),
+        *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)],
+        *[F.coalesce(F.sum(f"_size_{w}").over(earlier), F.lit(0)).alias(f"_off_{w}") for w in weights],
+    )
     cond = [F.col("_rb") == F.col("_ob")] + [F.col(k).eqNullSafe(F.col(f"_ok{i}")) for i, k in enumerate(keys)]
     joined = local.join(offsets, cond).drop("_ob", *[f"_ok{i}" for i in range(len(keys))])
-    return joined.withColumn("_before", F.col("_off") + F.col("_local")).drop("_off", "_local", "_rb")
+    joined = joined.withColumns({out: F.col(f"_off_{w}") + F.col(f"_local_{w}") for w, out in weights.items()})
+    return joined.drop("_rb", *[f"_off_{w}" for w in weights], *[f"_local_{w}" for w in weights])
+
+
+def _prefix_within_ranges(table: DataFrame, keys: list[str], order: list[Column], weight: str, n: int) -> DataFrame:
+    return prefix_sums(table, keys, order, {weight: "_before"}, n)
 
 
 def rank_by(
