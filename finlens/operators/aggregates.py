@@ -92,3 +92,53 @@ def bias_corrected_kurtosis(n: Column, g: Column) -> Column:
 def exact_quantiles(value: str | Column, ps: Sequence[float]) -> Column:
     """Linear-interpolation quantiles at position p*(n-1)."""
     return F.percentile(F.col(value) if isinstance(value, str) else value, list(ps))
+
+
+def distributed_quantiles(df: DataFrame, value: str, by: Sequence[str], ps: Sequence[float]) -> DataFrame:
+    """Exact linear-interpolation quantiles (position p*(n-1)) without holding
+    a group in one task.
+
+    Values are counted per (group, value), ranked with range-partitioned
+    prefix sums, and the two order statistics around each position are
+    picked by a join against a small table of wanted ranks. Returns one row
+    per group and p: ``*by, p, n, quantile``.
+    """
+    from finlens.operators.ranking import prefix_sums
+
+    by = list(by)
+    gk = [f"_g{i}" for i in range(len(by))]
+    vals = df.select(*[F.col(k).alias(g) for k, g in zip(by, gk)], F.col(value).cast("double").alias("_v"))
+    vals = vals.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counts = vals.groupBy(*gk, "_v").agg(F.count("*").alias("_c"))
+    ranked = prefix_sums(counts, gk, [F.col("_v").asc()], {"_c": "_before"})
+    sizes = counts.groupBy(*gk).agg(F.sum("_c").alias("n"))
+    wanted = sizes.select(*gk, "n", F.explode(F.array(*[F.lit(float(p)) for p in ps])).alias("p"))
+    h = F.col("p") * (F.col("n") - 1)
+    wanted = wanted.withColumns({"_h": h, "_lo": F.floor(h).cast("long"), "_hi": F.ceil(h).cast("long")})
+    ranks = wanted.select(
+        *[F.col(g).alias(f"_r{g}") for g in gk], F.col("p").alias("_rp"), F.explode(F.array("_lo", "_hi")).alias("_r")
+    ).distinct()
+    # One row per group, p and rank: small enough to broadcast beside the value table.
+    hit = ranked.join(
+        F.broadcast(ranks),
+        [F.col(g).eqNullSafe(F.col(f"_r{g}")) for g in gk]
+        + [(F.col("_before") <= F.col("_r")) & (F.col("_r") < F.col("_before") + F.col("_c"))],
+    )
+
+    def pick(tag):
+        return hit.select(
+            *[F.col(f"_r{g}").alias(f"_{tag}{g}") for g in gk],
+            F.col("_rp").alias(f"_{tag}p"),
+            F.col("_r").alias(f"_{tag}r"),
+            F.col("_v").alias(f"_{tag}v"),
+        )
+
+    def cond(tag, rank_col):
+        return [F.col(g).eqNullSafe(F.col(f"_{tag}{g}")) for g in gk] + [
+            F.col("p") == F.col(f"_{tag}p"),
+            F.col(rank_col) == F.col(f"_{tag}r"),
+        ]
+
+    out = wanted.join(pick("a"), cond("a", "_lo")).join(pick("b"), cond("b", "_hi"))
+    q = F.col("_av") + (F.col("_h") - F.col("_lo")) * (F.col("_bv") - F.col("_av"))
+    return out.select(*[F.col(g).alias(k) for k, g in zip(by, gk)], "p", "n", q.alias("quantile"))
