@@ -33,8 +33,9 @@ def parse_percentage(c: Column) -> Column:
     return F.when(t != "", F.round(scaled, 2)).cast("decimal(5,2)")
 
 
-def clean_layoffs(raw: DataFrame) -> DataFrame:
-    """Standardise one layoff table and drop duplicates and rows without metrics."""
+def standardize_layoffs(raw: DataFrame) -> DataFrame:
+    """Row-level cleaning: trimmed names, one spelling per country, parsed
+    percentages, blank industries as null; rows without either metric dropped."""
     pct = parse_percentage(F.col("percentage_laid_off"))
     country = F.col("country")
     for alias, name in COUNTRY_ALIASES.items():
@@ -52,8 +53,12 @@ def clean_layoffs(raw: DataFrame) -> DataFrame:
         country.alias("country"),
         "date_added",
     )
-    kept = cleaned.where(F.col("total_laid_off").isNotNull() | F.col("percentage_laid_off").isNotNull())
-    return kept.dropDuplicates()
+    return cleaned.where(F.col("total_laid_off").isNotNull() | F.col("percentage_laid_off").isNotNull())
+
+
+def clean_layoffs(raw: DataFrame) -> DataFrame:
+    """Standardised rows, each distinct row once."""
+    return standardize_layoffs(raw).dropDuplicates()
 
 
 def cleaned_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
