@@ -25,6 +25,7 @@ from math import factorial
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass
@@ -89,7 +90,10 @@ def _pack_tree(nodes: pd.DataFrame, weight: float) -> PackedTree:
 def load_ensemble(spark: SparkSession, model_path: str) -> tuple[list[PackedTree], int]:
     """Read a saved MLlib tree ensemble (boosted or forest) into packed arrays."""
     data = spark.read.parquet(f"{model_path}/data").select("treeID", "nodeData.*").toPandas()
-    meta = spark.read.parquet(f"{model_path}/treesMetadata").select("treeID", "weights").toPandas()
+    meta = spark.read.parquet(f"{model_path}/treesMetadata")
+    # Columns are (tree id, tree metadata, tree weight); older writers name them _1.._3.
+    names = meta.columns
+    meta = meta.select(F.col(names[0]).alias("treeID"), F.col(names[-1]).alias("weights")).toPandas()
     weights = dict(zip(meta.treeID.astype(int), meta.weights.astype(float)))
     trees = [_pack_tree(g, weights[int(t)]) for t, g in data.groupby("treeID", sort=True)]
     n_features = 1 + max(int(t.feat.max()) for t in trees)
