@@ -130,24 +130,35 @@ def _rint(c: Column, places: int) -> Column:
     return F.rint(c * scale) / scale
 
 
-def sentiment_summary(cleaned: Column, valences: Column, places: int = 4) -> dict[str, Column]:
-    """Per-document summary of sentence scores."""
-    scores = F.transform(sentences(cleaned), lambda s: lexicon_score(s, valences))
+SENTIMENT_COLUMNS = ("sent_mean", "sent_std", "sent_min", "sent_max", "n_sentences", "pct_positive", "pct_negative")
+
+
+def with_sentiment(df: DataFrame, cleaned: str, valences: Column, places: int = 4) -> DataFrame:
+    """Add the per-document summary of sentence scores.
+
+    The scores array is materialised once as a column and every statistic
+    reads it, so each sentence is tokenised and scored exactly once.
+    """
+    scored = df.withColumn("_scores", F.transform(sentences(F.col(cleaned)), lambda s: lexicon_score(s, valences)))
+    scores = F.col("_scores")
     n = F.size(scores).cast("double")
-    total = F.aggregate(scores, F.lit(0.0), lambda a, x: a + x)
-    mean = total / n
+    with_mean = scored.withColumn("_mean", F.aggregate(scores, F.lit(0.0), lambda a, x: a + x) / n)
+    mean = F.col("_mean")
     dev = F.aggregate(scores, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)) / n
     pos = F.size(F.filter(scores, lambda x: x > 0.05)).cast("double") / n
     neg = F.size(F.filter(scores, lambda x: x < -0.05)).cast("double") / n
-    return {
-        "sent_mean": _rint(mean, places),
-        "sent_std": _rint(F.sqrt(dev), places),
-        "sent_min": _rint(F.array_min(scores), places),
-        "sent_max": _rint(F.array_max(scores), places),
-        "n_sentences": F.size(scores).cast("int"),
-        "pct_positive": F.bround(pos, places),
-        "pct_negative": F.bround(neg, places),
-    }
+    out = with_mean.withColumns(
+        {
+            "sent_mean": _rint(mean, places),
+            "sent_std": _rint(F.sqrt(dev), places),
+            "sent_min": _rint(F.array_min(scores), places),
+            "sent_max": _rint(F.array_max(scores), places),
+            "n_sentences": F.size(scores).cast("int"),
+            "pct_positive": F.bround(pos, places),
+            "pct_negative": F.bround(neg, places),
+        }
+    )
+    return out.drop("_scores", "_mean")
 
 
 def chunk_words(cleaned: Column, size: int = 400) -> Column:

@@ -127,13 +127,24 @@ def _pearson(x: Column, y: Column) -> Column:
     )
 
 
-def correlation_tests(pairs: DataFrame, keys: Sequence[str], min_n: int = 5, places: int = 4) -> DataFrame:
+def correlation_tests(pairs: DataFrame, keys: Sequence[str], row_id: str = "doc_id", min_n: int = 5, places: int = 4) -> DataFrame:
     """Pearson and Spearman tests per group of complete (x, y) pairs with at
-    least ``min_n`` pairs. Ranks use average ranks for ties."""
+    least ``min_n`` pairs. Ranks are average ranks (ties share their mean
+    rank); both sides are ranked in one pass and rejoined by ``row_id``."""
     keys = list(keys)
     complete = pairs.where(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
-    ranked = average_ranks(average_ranks(complete, keys, "x", "rx"), keys, "y", "ry")
-    stats = ranked.groupBy(*keys).agg(
+    sides = complete.select(
+        *keys, row_id, F.explode(F.array(F.struct(F.lit("x").alias("side"), F.col("x").alias("v")),
+                                          F.struct(F.lit("y").alias("side"), F.col("y").alias("v")))).alias("s"),
+    ).select(*keys, row_id, "s.side", "s.v")
+    ranked = average_ranks(sides, [*keys, "side"], "v", "r")
+    wide = ranked.groupBy(*keys, row_id).agg(
+        F.max(F.when(F.col("side") == "x", F.col("v"))).alias("x"),
+        F.max(F.when(F.col("side") == "y", F.col("v"))).alias("y"),
+        F.max(F.when(F.col("side") == "x", F.col("r"))).alias("rx"),
+        F.max(F.when(F.col("side") == "y", F.col("r"))).alias("ry"),
+    )
+    stats = wide.groupBy(*keys).agg(
         F.count("*").alias("n"), _pearson(F.col("x"), F.col("y")).alias("_pr"), _pearson(F.col("rx"), F.col("ry")).alias("_sr")
     ).where(F.col("n") >= min_n)
     stats = stats.withColumns({"_pp": correlation_p_value(F.col("_pr"), F.col("n")), "_sp": correlation_p_value(F.col("_sr"), F.col("n"))})

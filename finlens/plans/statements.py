@@ -25,8 +25,8 @@ from finlens.operators.text import (
     lexicon_score,
     lexicon_terms,
     mention_flags,
-    sentiment_summary,
     valence_map,
+    with_sentiment,
     word_count,
 )
 from finlens.sources.tables import cached_table, read_table
@@ -57,7 +57,7 @@ def score_statements(texts: DataFrame, terms: dict[str, list[str]], valences: Co
         }
     ).withColumn("stance", classify_stance(F.col("net_hawk_score")))
     if valences is not None:
-        step = step.withColumns(sentiment_summary(cleaned, valences))
+        step = with_sentiment(step, "cleaned_text", valences)
     return step
 
 
@@ -92,7 +92,7 @@ def statement_rate_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def statement_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = _texts(spark, data_dir).where(F.col("text").isNotNull())
     cleaned = texts.select("doc_id", clean_text(F.col("text")).alias("cleaned_text"))
-    return cleaned.select("doc_id", *[c.alias(n) for n, c in sentiment_summary(F.col("cleaned_text"), _valences(spark, data_dir)).items()])
+    return with_sentiment(cleaned, "cleaned_text", _valences(spark, data_dir)).select("doc_id", *SENTIMENT_COLUMNS)
 
 
 def statement_chunks(spark: SparkSession, data_dir: str, size: int = 400, min_chars: int = 51) -> DataFrame:
@@ -141,11 +141,12 @@ def lexicon_chunk_probabilities(chunk_text: Column, valences: Column) -> Column:
     score ``c`` in [-1, 1] splits into positive ``max(c, 0)``, negative
     ``max(-c, 0)`` and neutral ``1 - |c|``."""
     c = lexicon_score(chunk_text, valences)
-    return F.struct(
-        F.greatest(c, F.lit(0.0)).alias("positive"),
-        F.greatest(-c, F.lit(0.0)).alias("negative"),
-        (F.lit(1.0) - F.abs(c)).alias("neutral"),
-    )
+    # One scoring pass: the three probabilities read the same score.
+    return F.transform(F.array(c), lambda v: F.struct(
+        F.greatest(v, F.lit(0.0)).alias("positive"),
+        F.greatest(-v, F.lit(0.0)).alias("negative"),
+        (F.lit(1.0) - F.abs(v)).alias("neutral"),
+    ))[0]
 
 
 def probability_stance(pos: Column, neg: Column, neu: Column) -> Column:

@@ -57,8 +57,8 @@ def test_correlation_tests_against_numpy(spark):
     x = rng.normal(size=40)
     y = 0.5 * x + rng.normal(size=40)
     y[3] = np.nan
-    pdf = pd.DataFrame({"k": "a", "x": x, "y": y})
-    small = pd.DataFrame({"k": "b", "x": [1.0, 2.0, 3.0, 4.0], "y": [2.0, 1.0, 4.0, 3.0]})
+    pdf = pd.DataFrame({"k": "a", "x": x, "y": y, "doc_id": range(40)})
+    small = pd.DataFrame({"k": "b", "x": [1.0, 2.0, 3.0, 4.0], "y": [2.0, 1.0, 4.0, 3.0], "doc_id": range(4)})
     out = E.correlation_tests(spark.createDataFrame(pd.concat([pdf, small])), ["k"]).toPandas().set_index("k")
     assert "b" not in out.index  # four complete pairs are too few
     ok = pdf.dropna()
