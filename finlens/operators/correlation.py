@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 _SUMS = T.StructType(
     [
+        T.StructField("grp", T.StringType()),
         T.StructField("item_a", T.StringType()),
         T.StructField("item_b", T.StringType()),
         T.StructField("n", T.LongType()),
@@ -30,53 +31,60 @@ _SUMS = T.StructType(
 )
 
 
+def _gram_sums(grp, lists) -> pd.DataFrame:
+    obs_ids = np.repeat(np.arange(len(lists)), [len(xs) for xs in lists])
+    flat = [v for xs in lists for v in xs]
+    pdf = pd.DataFrame({"_obs": obs_ids, "_item": [v["_item"] for v in flat], "_val": [v["_val"] for v in flat]})
+    wide = pdf.pivot_table(index="_obs", columns="_item", values="_val", aggfunc="first")
+    items = [str(c) for c in wide.columns]
+    x = wide.to_numpy(dtype="float64")
+    m = (~np.isnan(x)).astype("float64")
+    x0 = np.where(m > 0, x, 0.0)
+    n = m.T @ m
+    sx = x0.T @ m  # sum of a's values where b is present
+    sxx = (x0 * x0).T @ m
+    sxy = x0.T @ x0
+    ia, ib = np.nonzero(n > 0)
+    return pd.DataFrame(
+        {
+            "grp": grp,
+            "item_a": [items[i] for i in ia],
+            "item_b": [items[j] for j in ib],
+            "n": n[ia, ib].astype("int64"),
+            "sx": sx[ia, ib],
+            "sy": sx[ib, ia],
+            "sxx": sxx[ia, ib],
+            "syy": sxx[ib, ia],
+            "sxy": sxy[ia, ib],
+        }
+    )
+
+
 def _pair_sums(batches):
     for rows in batches:
         if rows.empty:
             continue
-        obs_ids = np.repeat(np.arange(len(rows)), rows["_xs"].map(len).to_numpy())
-        flat = [v for xs in rows["_xs"] for v in xs]
-        pdf = pd.DataFrame(
-            {"_obs": obs_ids, "_item": [v["_item"] for v in flat], "_val": [v["_val"] for v in flat]}
-        )
-        wide = pdf.pivot_table(index="_obs", columns="_item", values="_val", aggfunc="first")
-        items = [str(c) for c in wide.columns]
-        x = wide.to_numpy(dtype="float64")
-        m = (~np.isnan(x)).astype("float64")
-        x0 = np.where(m > 0, x, 0.0)
-        n = m.T @ m
-        sx = x0.T @ m  # sum of a's values where b is present
-        sxx = (x0 * x0).T @ m
-        sxy = x0.T @ x0
-        ia, ib = np.nonzero(n > 0)
-        yield pd.DataFrame(
-            {
-                "item_a": [items[i] for i in ia],
-                "item_b": [items[j] for j in ib],
-                "n": n[ia, ib].astype("int64"),
-                "sx": sx[ia, ib],
-                "sy": sx[ib, ia],
-                "sxx": sxx[ia, ib],
-                "syy": sxx[ib, ia],
-                "sxy": sxy[ia, ib],
-            }
-        )
+        for grp, part in rows.groupby("_grp", dropna=False, sort=False):
+            yield _gram_sums(None if pd.isna(grp) else str(grp), list(part["_xs"]))
 
 
-def pairwise_correlation(df: DataFrame, obs: str, item: str, value: str) -> DataFrame:
-    """One row per ordered pair (item_a, item_b) with ``n`` common observations
-    and Pearson ``r`` (null with fewer than two or a constant side).
+def pairwise_correlation(df: DataFrame, obs: str, item: str, value: str, by: str | None = None) -> DataFrame:
+    """One row per ordered pair (item_a, item_b), optionally per group ``by``,
+    with ``n_obs`` common observations and Pearson ``r`` (null with fewer than
+    two or a constant side).
 
     The values of one observation are gathered into one row first, so a
     batch never splits an observation; each task then emits at most one row
-    per pair.
+    per pair and group.
     """
+    grp = F.col(by).cast("string") if by else F.lit(None).cast("string")
     base = df.select(
-        F.col(obs).alias("_obs"), F.col(item).cast("string").alias("_item"), F.col(value).cast("double").alias("_val")
+        grp.alias("_grp"), F.col(obs).alias("_obs"), F.col(item).cast("string").alias("_item"),
+        F.col(value).cast("double").alias("_val"),
     ).where(F.col("_val").isNotNull() & ~F.isnan("_val"))
-    per_obs = base.groupBy("_obs").agg(F.collect_list(F.struct("_item", "_val")).alias("_xs"))
-    parts = per_obs.mapInPandas(_pair_sums, schema=_SUMS)
-    sums = parts.groupBy("item_a", "item_b").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    per_obs = base.groupBy("_grp", "_obs").agg(F.collect_list(F.struct("_item", "_val")).alias("_xs"))
+    parts = per_obs.select("_grp", "_xs").mapInPandas(_pair_sums, schema=_SUMS)
+    sums = parts.groupBy("grp", "item_a", "item_b").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
     n = F.col("n").cast("double")
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
@@ -85,4 +93,5 @@ def pairwise_correlation(df: DataFrame, obs: str, item: str, value: str) -> Data
     r = F.try_divide(cov, F.sqrt(vx * vy))
     ok = (F.col("n") >= 2) & (vx > 1e-12 * F.col("sxx")) & (vy > 1e-12 * F.col("syy"))
     r = F.when(ok & (F.col("item_a") == F.col("item_b")), F.lit(1.0)).when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
-    return sums.select("item_a", "item_b", F.col("n").alias("n_obs"), r.alias("r"))
+    out = sums.select("grp", "item_a", "item_b", F.col("n").alias("n_obs"), r.alias("r"))
+    return out.withColumnRenamed("grp", by) if by else out.drop("grp")

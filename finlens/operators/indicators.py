@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finlens.functions.exprs import div, nan_to_null
+from finlens.session import spread_by
 
 
 def series_window(key: str | Sequence[str], time: str):
@@ -115,7 +116,7 @@ def with_window_indicators(bars: DataFrame, key: str = "asset", time: str = "dat
     w = series_window(key, time)
     run = running(w)
     c = F.col(close)
-    step1 = bars.withColumns(
+    step1 = spread_by(bars, key).withColumns(
         {
             "_delta": c - F.lag(c).over(w),
             "_filled": F.last(c, ignorenulls=True).over(run),
@@ -209,7 +210,7 @@ def with_ema_indicators(
         pdf["macd_hist"] = macd - sig
         return pdf
 
-    return bars.groupBy(key).applyInPandas(per_series, schema=schema)
+    return spread_by(bars, key).groupBy(key).applyInPandas(per_series, schema=schema)
 
 
 def indicator_suite(bars: DataFrame, key: str = "asset", time: str = "date") -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from finlens.functions.exprs import blank_to_null, parse_date, parse_double, parse_whole_number, round_half_even
 from finlens.operators.aggregates import value_shares
+from finlens.session import spread_rows
 from finlens.sources.tables import read_raw_csv, read_table, write_csv, write_table
 
 RAW_COLUMNS = (
@@ -133,7 +134,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 # --- queries ---------------------------------------------------------------
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cafe_txn_raw")
+    return spread_rows(read_table(spark, data_dir, "cafe_txn_raw"))
 
 
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +148,7 @@ def cafe_sales_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 def cafe_cleaning_job(spark: SparkSession, raw_csv: str, out_dir: str) -> DataFrame:
     """Read the text export, write the cleaned table and its CSV copy, and
     return the cleaning summary."""
-    raw = read_raw_csv(spark, raw_csv, RAW_COLUMNS)
+    raw = spread_rows(read_raw_csv(spark, raw_csv, RAW_COLUMNS))
     parsed = parse_transactions(raw)
     repaired = repair_transactions(parsed)
     write_table(finalize_items(repaired), f"{out_dir}/cafe_sales_clean")

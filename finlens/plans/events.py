@@ -52,7 +52,6 @@ def calendar_returns(bars: DataFrame, assets: Sequence[str], window: int = 3) ->
     p = F.col("close")
     last_pos = F.max("pos").over(whole)
     fwd = F.when(F.col("pos") + window <= last_pos, F.lead("close", window).over(w)).otherwise(F.last("close").over(whole))
-    pct = lambda a, b: (div(a, b) - F.lit(1.0)) * F.lit(100.0)
     return prices.select(
         "asset", "pos", F.col("date").alias("event_date"),
         pct(p, F.lag("close", 1).over(w)).alias("day0_ret"),
@@ -61,6 +60,11 @@ def calendar_returns(bars: DataFrame, assets: Sequence[str], window: int = 3) ->
     )
 
 
+def pct(a: Column, b: Column) -> Column:
+    """Percent change from ``b`` to ``a``; null for a zero or missing base."""
+    return (div(a, b) - F.lit(1.0)) * F.lit(100.0)
+
+
 def day_to_position(bars: DataFrame, assets: Sequence[str]) -> DataFrame:
     """Every calendar day mapped to the position of the first trading date on
     or after it (the forward as-of lookup as a dense table)."""

@@ -26,6 +26,7 @@ from finlens.operators.indicators import (
     with_window_indicators,
 )
 from finlens.operators.ranking import dense_rank_by
+from finlens.session import spread_by
 from finlens.sources.tables import read_table
 
 PHASES = ("Markup", "Markdown", "Accumulation", "Distribution", "Transition")
@@ -72,9 +73,8 @@ def cycle_phase_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- per-phase and per-asset summaries -----------------------------------------
 
-def phase_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def phase_stats(bars: DataFrame) -> DataFrame:
     """Mean, sample std and count of daily returns per asset and phase (3 places)."""
-    bars = labelled_bars(spark, data_dir)
     r = F.col("daily_return")
     return bars.groupBy("asset", "cycle_phase").agg(
         round_half_even(F.avg(r), 3).alias("mean_return"),
@@ -83,6 +83,10 @@ def phase_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phase_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return phase_stats(labelled_bars(spark, data_dir))
+
+
 def phase_return_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = labelled_bars(spark, data_dir)
     out = box_stats(bars, "daily_return", ["asset", "cycle_phase"])
@@ -119,8 +123,7 @@ def monthly_return_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def max_drawdown_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = _window_bars(spark, data_dir)
+def deepest_drawdown(bars: DataFrame) -> DataFrame:
     dd = F.col("drawdown")
     return bars.groupBy("asset").agg(
         F.min(dd).alias("max_drawdown"),
@@ -128,8 +131,11 @@ def max_drawdown_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_asset_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = labelled_bars(spark, data_dir)
+def max_drawdown_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deepest_drawdown(_window_bars(spark, data_dir))
+
+
+def latest_rows(bars: DataFrame) -> DataFrame:
     last = bars.groupBy("asset").agg(
         F.max_by(F.struct("date", "cycle_phase", "rsi", "bb_pct", "drawdown"), F.col("date")).alias("s")
     )
@@ -138,6 +144,10 @@ def latest_asset_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def latest_asset_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_rows(labelled_bars(spark, data_dir))
+
+
 def direction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up/down per day; a missing value counts as 0 and therefore as up."""
     bars = full_indicators(spark, data_dir)
@@ -175,14 +185,14 @@ def approx_return_quantiles(
 
 # --- cross-asset alignment ------------------------------------------------------
 
-def aligned_close_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_closes(merged: DataFrame) -> DataFrame:
     """Every asset on every date where at least one asset has a close.
 
     Each asset expands the global date range (bounded by the calendar) and a
     semi-join keeps the trading dates; the per-asset expansion parallelises
     over assets instead of pairing every asset with every date in one join.
     """
-    bars = merged_bars(spark, data_dir).select("asset", "date", "close")
+    bars = merged.select("asset", "date", "close")
     dates = bars.where(F.col("close").isNotNull()).select("date").distinct()
     span = dates.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi")).withColumn("_k", F.lit(1))
     assets = bars.select("asset").distinct().withColumn("_k", F.lit(1))
@@ -194,17 +204,24 @@ def aligned_close_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.join(bars, ["asset", "date"], "left").select("date", "asset", "close")
 
 
-def aligned_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_close_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aligned_closes(merged_bars(spark, data_dir))
+
+
+def aligned_returns(m: DataFrame) -> DataFrame:
     """Simple returns on forward-filled closes, only on dates complete for all assets."""
-    m = aligned_close_matrix(spark, data_dir)
     w = series_window("asset", "date")
     filled = F.last("close", ignorenulls=True).over(running(w))
-    rets = m.withColumn("_f", filled).withColumn("ret", div(F.col("_f"), F.lag("_f").over(w)) - F.lit(1.0))
+    rets = spread_by(m, "asset").withColumn("_f", filled).withColumn("ret", div(F.col("_f"), F.lag("_f").over(w)) - F.lit(1.0))
     per_date = Window.partitionBy("date")
     complete = rets.withColumn("_ok", F.count("ret").over(per_date) == F.count("*").over(per_date))
     return complete.where("_ok").select("date", "asset", "ret")
 
 
+def aligned_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aligned_returns(aligned_close_matrix(spark, data_dir))
+
+
 def rebased_prices(spark: SparkSession, data_dir: str, base: float = 100.0) -> DataFrame:
     m = aligned_close_matrix(spark, data_dir)
     per_date = Window.partitionBy("date")
@@ -215,21 +232,23 @@ def rebased_prices(spark: SparkSession, data_dir: str, base: float = 100.0) -> D
     )
 
 
-def rolling_volatility(spark: SparkSession, data_dir: str, window: int = 30, periods: int = 252) -> DataFrame:
-    rets = aligned_daily_returns(spark, data_dir)
+def volatility(rets: DataFrame, window: int = 30, periods: int = 252) -> DataFrame:
     w = series_window("asset", "date")
     frame = w.rowsBetween(-(window - 1), 0)
     vol = F.when(F.count("ret").over(frame) == window, F.stddev_samp("ret").over(frame)) * F.lit(
         float(periods) ** 0.5 * 100.0
     )
-    with_vol = rets.withColumn("vol", vol).withColumn("mean_vol", F.avg("vol").over(Window.partitionBy("asset")))
+    with_vol = spread_by(rets, "asset").withColumn("vol", vol).withColumn("mean_vol", F.avg("vol").over(Window.partitionBy("asset")))
     per_asset = with_vol.select("asset", "mean_vol").distinct()
     ranked = dense_rank_by(per_asset, "mean_vol", "vol_rank", descending=True).select("asset", "vol_rank")
     return with_vol.join(ranked, "asset").select("asset", "date", "vol", "mean_vol", "vol_rank")
 
 
-def return_kurtosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    rets = aligned_daily_returns(spark, data_dir)
+def rolling_volatility(spark: SparkSession, data_dir: str, window: int = 30, periods: int = 252) -> DataFrame:
+    return volatility(aligned_daily_returns(spark, data_dir), window, periods)
+
+
+def kurtosis_by_asset(rets: DataFrame) -> DataFrame:
     per = rets.groupBy("asset").agg(
         F.count("ret").alias("n"), F.kurtosis("ret").alias("_g"), F.var_pop("ret").alias("_var")
     )
@@ -237,6 +256,10 @@ def return_kurtosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dense_rank_by(per, "kurtosis", "kurt_rank", descending=True).select("asset", "n", "kurtosis", "kurt_rank")
 
 
+def return_kurtosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return kurtosis_by_asset(aligned_daily_returns(spark, data_dir))
+
+
 def asset_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     rets = aligned_daily_returns(spark, data_dir)
     pairs = pairwise_correlation(rets, "date", "asset", "ret")
@@ -273,14 +296,20 @@ def post_milestone_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One risk row per asset; every part is a per-asset table joined on asset."""
-    assets = merged_bars(spark, data_dir).select("asset").distinct()
-    vol = rolling_volatility(spark, data_dir).select("asset", "mean_vol").distinct()
-    kurt = return_kurtosis(spark, data_dir).select("asset", "kurtosis")
-    dd = max_drawdown_by_asset(spark, data_dir).select("asset", "max_drawdown")
-    last = latest_asset_snapshot(spark, data_dir).select("asset", F.col("cycle_phase").alias("last_phase"))
-    stats = phase_return_stats(spark, data_dir)
-    phase_means = stats.groupBy("asset").agg(
+    """One risk row per asset; every part is a per-asset table joined on asset.
+
+    All parts derive from one merged-bar plan, so the scan and the merge
+    shuffle are shared by the branches.
+    """
+    merged = merged_bars(spark, data_dir)
+    labelled = with_window_indicators(merged).withColumn("cycle_phase", cycle_phase("close", "sma_200", "sma_50", "rsi"))
+    rets = aligned_returns(aligned_closes(merged))
+    assets = merged.select("asset").distinct()
+    vol = volatility(rets).select("asset", "mean_vol").distinct()
+    kurt = kurtosis_by_asset(rets).select("asset", "kurtosis")
+    dd = deepest_drawdown(labelled).select("asset", "max_drawdown")
+    last = latest_rows(labelled).select("asset", F.col("cycle_phase").alias("last_phase"))
+    phase_means = phase_stats(labelled).groupBy("asset").agg(
         F.max(F.when(F.col("cycle_phase") == "Markup", F.col("mean_return"))).alias("markup_mean"),
         F.max(F.when(F.col("cycle_phase") == "Markdown", F.col("mean_return"))).alias("markdown_mean"),
     )
@@ -288,3 +317,31 @@ def asset_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in (vol, kurt, dd, last, phase_means):
         out = out.join(part, "asset", "left")
     return out.select("asset", "mean_vol", "kurtosis", "max_drawdown", "last_phase", "markup_mean", "markdown_mean")
+
+
+# --- checks of published market findings -------------------------------------------
+
+def rsi_extreme_forward_returns(spark: SparkSession, data_dir: str, level: float = 80.0, horizon: int = 30) -> DataFrame:
+    """How often the close ``horizon`` rows after an RSI reading above ``level``
+    is lower, per asset: the overbought-reversal finding, measured."""
+    bars = _window_bars(spark, data_dir)
+    w = series_window("asset", "date")
+    fwd = (div(F.lead("close", horizon).over(w), F.col("close")) - F.lit(1.0)) * F.lit(100.0)
+    hits = bars.withColumn("fwd_ret", fwd).where((F.col("rsi") > level) & F.col("fwd_ret").isNotNull())
+    return hits.groupBy("asset").agg(
+        F.count("*").alias("n_signals"),
+        F.avg((F.col("fwd_ret") < 0).cast("double")).alias("share_negative"),
+        F.avg("fwd_ret").alias("mean_fwd_ret"),
+        F.percentile("fwd_ret", 0.5).alias("median_fwd_ret"),
+    )
+
+
+def yearly_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise correlation of aligned daily returns within each calendar year,
+    to see how co-movement between assets changes between eras."""
+    rets = aligned_daily_returns(spark, data_dir).withColumn("year", F.year("date"))
+    pairs = pairwise_correlation(rets, "date", "asset", "ret", by="year")
+    return pairs.select(
+        F.col("year").cast("int").alias("year"), F.col("item_a").alias("asset_a"), F.col("item_b").alias("asset_b"),
+        F.col("n_obs").alias("n_dates"), "r",
+    ).where(F.col("asset_a") < F.col("asset_b"))

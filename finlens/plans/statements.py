@@ -29,6 +29,7 @@ from finlens.operators.text import (
     with_sentiment,
     word_count,
 )
+from finlens.session import spread_rows
 from finlens.sources.tables import cached_table, read_table
 
 STANCE_CATEGORIES = {"hawkish": "hawk_count", "dovish": "dove_count", "uncertainty": "uncertainty_count"}
@@ -62,7 +63,7 @@ def score_statements(texts: DataFrame, terms: dict[str, list[str]], valences: Co
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "policy_texts")
+    return spread_rows(read_table(spark, data_dir, "policy_texts"))
 
 
 def _terms(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:

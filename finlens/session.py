@@ -69,3 +69,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
         return f"{root}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Number of tasks that keep every core busy."""
+    return max(spark.sparkContext.defaultParallelism, 1)
+
+
+def spread_by(df, *keys):
+    """Hash-partition by ``keys`` into one partition per core before CPU-heavy
+    per-key work (series windows, grouped Arrow passes).
+
+    Adaptive execution sizes shuffles by bytes, so a table that is small on
+    disk but expensive per row can be squeezed into one task; an explicit
+    partition count keeps the work spread, and later operators on the same
+    keys reuse this partitioning without another exchange.
+    """
+    return df.repartition(parallelism(df.sparkSession), *keys)
+
+
+def spread_rows(df):
+    """Spread rows over all cores when the input arrives in fewer partitions
+    than cores (a single file or row group); larger inputs pass unchanged."""
+    n = parallelism(df.sparkSession)
+    return df if df.rdd.getNumPartitions() >= n else df.repartition(n)
