@@ -24,9 +24,8 @@ def equal_width_histogram(df: DataFrame, value: str, by: Sequence[str], bins: in
         ranges = vals.groupBy(*range_by).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
         vals = vals.join(ranges, range_by)
     else:
-        # A single global range: one row, attached by a broadcast join.
-        ranges = vals.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi")).withColumn("_k", F.lit(1))
-        vals = vals.withColumn("_k", F.lit(1)).join(F.broadcast(ranges), "_k").drop("_k")
+        # A single global range, evaluated once as scalar subqueries.
+        vals = vals.withColumns({"_lo": vals.agg(F.min("_v")).scalar(), "_hi": vals.agg(F.max("_v")).scalar()})
     lo, hi = F.col("_lo"), F.col("_hi")
     w = (hi - lo) / F.lit(float(bins))
     raw = F.floor((F.col("_v") - lo) / w).cast("int") + 1

@@ -91,18 +91,23 @@ def merge_deliveries(
 ) -> DataFrame:
     """Collapse repeated deliveries to the latest one per key.
 
-    The winning delivery is taken whole (``max_by`` over a struct), so a null
-    in it never falls back to an older delivery. ``versions`` counts distinct
-    delivery times. The aggregate is partial: exact repeats and restatements
-    collapse map-side before the shuffle, so a key with many copies costs one
-    row of shuffle per task.
+    Every value is taken from the delivery with the greatest ``version``
+    (``max_by`` keeps a null of the winner rather than falling back to an
+    older delivery; rows sharing a version are exact copies, so the columns
+    agree on one delivery). ``versions`` counts distinct delivery times.
+    One ``max_by`` per column keeps the aggregation buffer fixed-width, so
+    Spark uses a hash aggregate with map-side combining, and columns a
+    caller does not use are pruned from the scan. Exact repeats and
+    restatements collapse before the shuffle, so a key with many copies
+    costs one shuffled row per task.
     """
     clean = deliveries.select(*keys, version, *[nan_to_null(c).alias(c) for c in values])
-    merged = clean.groupBy(*keys).agg(
-        F.max_by(F.struct(*values, version), F.col(version)).alias("_w"),
-        F.count_distinct(version).alias("versions"),
+    v = F.col(version)
+    return clean.groupBy(*keys).agg(
+        *[F.max_by(F.col(c), v).alias(c) for c in values],
+        F.max(v).alias(version),
+        F.count_distinct(v).alias("versions"),
     )
-    return merged.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in (*values, version)], "versions")
 
 
 def with_window_indicators(bars: DataFrame, key: str = "asset", time: str = "date", close: str = "close", volume: str = "volume") -> DataFrame:

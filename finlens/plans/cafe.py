@@ -167,12 +167,10 @@ def _summary_from(parsed: DataFrame, repaired: DataFrame) -> DataFrame:
         F.count_if(F.col("ambiguous_flag")).alias("ambiguous_rows"),
         F.count_if(F.col("total_mismatch")).alias("mismatches"),
     )
-    # One row per distinct price: a bounded list for the summary row.
-    prices = lookup.agg(
-        F.array_sort(F.collect_list(F.when(~F.col("is_unique"), F.col("price")))).alias("ambiguous_prices"),
-        F.array_sort(F.collect_list(F.when(F.col("is_unique"), F.col("price")))).alias("unique_prices"),
-    )
-    return counts.withColumn("_k", F.lit(1)).join(F.broadcast(prices.withColumn("_k", F.lit(1))), "_k").drop("_k")
+    # One row per distinct price: bounded lists, attached as scalar subqueries.
+    ambiguous = lookup.agg(F.array_sort(F.collect_list(F.when(~F.col("is_unique"), F.col("price"))))).scalar()
+    unique = lookup.agg(F.array_sort(F.collect_list(F.when(F.col("is_unique"), F.col("price"))))).scalar()
+    return counts.select("*", ambiguous.alias("ambiguous_prices"), unique.alias("unique_prices"))
 
 
 def cafe_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:

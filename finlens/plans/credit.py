@@ -167,11 +167,11 @@ def scale_long(features: DataFrame, split: DataFrame, stats: DataFrame, cols=MOD
 
 def scale_wide(features: DataFrame, stats: DataFrame, cols=MODEL_FEATURES) -> DataFrame:
     """Scaled features as columns, using fitted statistics."""
-    packed = stats.agg(F.map_from_entries(F.collect_list(F.struct("feature", F.struct("mean", "std")))).alias("_m"))
-    # ``packed`` is one row with one entry per feature: a bounded broadcast.
-    joined = features.withColumn("_k", F.lit(1)).join(F.broadcast(packed.withColumn("_k", F.lit(1))), "_k")
+    # One map entry per feature, evaluated once as a scalar subquery.
+    packed = stats.agg(F.map_from_entries(F.collect_list(F.struct("feature", F.struct("mean", "std"))))).scalar()
+    with_stats = features.withColumn("_m", packed)
     exprs = [((F.col(c).cast("double") - F.col("_m")[c]["mean"]) / F.col("_m")[c]["std"]).alias(c) for c in cols]
-    return joined.select("id", "default", *exprs)
+    return with_stats.select("id", "default", *exprs)
 
 
 # --- queries ---------------------------------------------------------------
@@ -249,7 +249,7 @@ def credit_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for variable, bins in (("credit_limit", 80), ("age", 40)):
         vals = acc.select("default", F.lit(variable).alias("variable"), F.col(variable).cast("double").alias("value"))
-        parts.append(equal_width_histogram(vals, "value", ["variable", "default"], bins, range_by=["variable"]))
+        parts.append(equal_width_histogram(vals, "value", ["variable", "default"], bins, range_by=[]))
     out = parts[0].unionByName(parts[1])
     return out.select("variable", "default", "bin", "bin_lo", "bin_hi", "count")
 

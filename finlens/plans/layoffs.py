@@ -107,7 +107,10 @@ def layoffs_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def layoffs_full_shutdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     df = cleaned_layoffs(spark, data_dir).where(F.col("percentage_laid_off") == F.lit(1).cast("decimal(5,2)"))
     order = [F.col("funds_raised").desc_nulls_first(), F.col("company").asc_nulls_first(), F.col("date").asc_nulls_first()]
-    numbered = row_number_by(df, order, "position")
+    # The other output columns break remaining ties, so a recomputed task
+    # numbers rows exactly as before.
+    ties = [F.col(c).asc_nulls_first() for c in ("location", "total_laid_off", "industry", "stage", "country")]
+    numbered = row_number_by(df, order + ties, "position")
     return numbered.select(
         "position", "company", "location", "total_laid_off", "date", "industry", "stage", "funds_raised", "country"
     )
@@ -229,7 +232,9 @@ FROM ({CLEANED_LAYOFFS_SQL})
 """
 
 LAYOFFS_FULL_SHUTDOWNS_SQL = f"""
-SELECT row_number() OVER (ORDER BY funds_raised DESC NULLS FIRST, company, date) AS position,
+SELECT row_number() OVER (ORDER BY funds_raised DESC NULLS FIRST, company NULLS FIRST, date NULLS FIRST,
+                          location NULLS FIRST, total_laid_off NULLS FIRST, industry NULLS FIRST,
+                          stage NULLS FIRST, country NULLS FIRST) AS position,
        company, location, total_laid_off, date, industry, stage, funds_raised, country
 FROM ({CLEANED_LAYOFFS_SQL}) WHERE percentage_laid_off = 1
 """

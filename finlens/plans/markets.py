@@ -194,11 +194,9 @@ def aligned_closes(merged: DataFrame) -> DataFrame:
     """
     bars = merged.select("asset", "date", "close")
     dates = bars.where(F.col("close").isNotNull()).select("date").distinct()
-    span = dates.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi")).withColumn("_k", F.lit(1))
-    assets = bars.select("asset").distinct().withColumn("_k", F.lit(1))
-    grid = assets.join(F.broadcast(span), "_k").select(
-        "asset", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("date")
-    )
+    first, last = dates.agg(F.min("date")).scalar(), dates.agg(F.max("date")).scalar()
+    assets = bars.select("asset").distinct()
+    grid = assets.select("asset", F.explode(F.sequence(first, last)).alias("date"))
     # One row per trading day of a fixed span: a bounded broadcast.
     grid = grid.join(F.broadcast(dates), "date", "left_semi")
     return grid.join(bars, ["asset", "date"], "left").select("date", "asset", "close")
