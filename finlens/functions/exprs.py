@@ -63,6 +63,11 @@ def parse_whole_number(c: str | Column) -> Column:
     return F.when(x == F.floor(x), x.cast("long"))
 
 
+def parse_prefixed_id(c: str | Column, skip: int = 4) -> Column:
+    """Drop a fixed-length prefix (``TRX-``) and read the rest as a long."""
+    return F.substring(col(c), skip + 1, 1 << 20).try_cast("long")
+
+
 def parse_date(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
     return F.try_to_date(F.trim(col(c)), fmt)
 

@@ -22,8 +22,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finlens.functions.exprs import blank_to_null, parse_date, parse_double, parse_whole_number, round_half_even
+from finlens.functions.exprs import (
+    blank_to_null,
+    parse_date,
+    parse_double,
+    parse_prefixed_id,
+    parse_whole_number,
+    round_half_even,
+)
 from finlens.operators.aggregates import value_shares
+from finlens.operators.profiling import describe_categorical, profile_columns
 from finlens.session import spread_rows
 from finlens.sources.tables import read_raw_csv, read_table, write_csv, write_table
 
@@ -53,7 +61,7 @@ def is_dirty_item(c: Column) -> Column:
 def parse_transactions(raw: DataFrame) -> DataFrame:
     """Typed columns from the text export; unparsable values become null."""
     return raw.select(
-        F.substring(F.col("transaction_id"), 5, 1 << 20).try_cast("long").alias("transaction_id"),
+        parse_prefixed_id("transaction_id").alias("transaction_id"),
         blank_to_null(F.col("item")).alias("item"),
         parse_whole_number("quantity").alias("quantity"),
         parse_double("price_per_unit").alias("price_per_unit"),
@@ -190,35 +198,15 @@ def cafe_unique_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_price_lookup(fill_prices(parse_transactions(_raw(spark, data_dir))))
 
 
-def _value_counts(raw: DataFrame) -> DataFrame:
-    """(column_name, value, count) for every raw column; partial aggregation
-    collapses low-cardinality columns map-side."""
-    long = raw.select(*RAW_COLUMNS).unpivot([], list(RAW_COLUMNS), "column_name", "value")
-    return long.groupBy("column_name", "value").agg(F.count("*").alias("_cnt"))
-
-
 def cafe_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    vc = _value_counts(_raw(spark, data_dir))
-    v, c = F.col("value"), F.col("_cnt")
-    return vc.groupBy("column_name").agg(
-        F.sum(c).alias("n_rows"),
-        F.coalesce(F.sum(F.when(v.isNull(), c)), F.lit(0)).alias("n_null"),
-        F.coalesce(F.sum(F.when(v == "", c)), F.lit(0)).alias("n_empty"),
-        F.coalesce(F.sum(F.when(v == "ERROR", c)), F.lit(0)).alias("n_error"),
-        F.coalesce(F.sum(F.when(v == "UNKNOWN", c)), F.lit(0)).alias("n_unknown"),
-        F.count(v).alias("n_distinct"),
+    raw = _raw(spark, data_dir)
+    return profile_columns(raw, RAW_COLUMNS, SENTINELS).select(
+        "column_name", "n_rows", "n_null", "n_empty", "n_error", "n_unknown", "n_distinct"
     )
 
 
 def cafe_raw_categorical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    vc = _value_counts(_raw(spark, data_dir)).where(F.col("value").isNotNull())
-    c = F.col("_cnt")
-    return vc.groupBy("column_name").agg(
-        F.sum(c).alias("count"),
-        F.count("value").alias("unique"),
-        F.min_by(F.col("value"), F.struct((-c).alias("_neg"), F.col("value"))).alias("top"),
-        F.max(c).alias("freq"),
-    )
+    return describe_categorical(_raw(spark, data_dir), RAW_COLUMNS)
 
 
 def cafe_item_sales(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:

@@ -8,12 +8,16 @@ sums skip missing values. Model training, scoring and attributions live in
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlens.functions.exprs import clip, count_true, div, row_max, row_mean, row_sum
 from finlens.operators.aggregates import distributed_quantiles, equal_width_histogram
+from finlens.operators.profiling import describe_numeric
 from finlens.operators.ranking import prefix_sums
+from finlens.session import checkpoint_root, input_stamp
 from finlens.sources.tables import cached_table, read_table, write_table
 
 MONTHS = ("sep", "aug", "jul", "jun", "may", "apr")
@@ -181,7 +185,12 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_accounts(_raw(spark, data_dir))
+    """The cleaned accounts table, written once per input under the shared
+    checkpoint folder and reused while complete."""
+    stamp = input_stamp(f"{data_dir.rstrip('/')}/card_accounts.parquet")
+    key = hashlib.sha1(stamp.encode()).hexdigest()[:16]
+    path = f"{checkpoint_root(spark)}/accounts_clean/{key}"
+    return cached_table(spark, path, lambda: clean_accounts(_raw(spark, data_dir)))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,19 +212,7 @@ def credit_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    acc = cleaned_accounts(spark, data_dir)
-    cols = [c for c in ACCOUNT_COLUMNS if c != "id"]
-    long = acc.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "column_name", "v")
-    moments = long.groupBy("column_name").agg(
-        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.max("v").alias("max"),
-    )
-    qs = distributed_quantiles(long, "v", ["column_name"], [0.25, 0.5, 0.75])
-    wide = qs.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n) for p, n in ((0.25, "q25"), (0.5, "median"), (0.75, "q75"))]
-    )
-    out = moments.join(wide, "column_name", "left")
-    return out.select("column_name", "count", "mean", "std", "min", "q25", "median", "q75", "max")
+    return describe_numeric(cleaned_accounts(spark, data_dir), [c for c in ACCOUNT_COLUMNS if c != "id"])
 
 
 def credit_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:

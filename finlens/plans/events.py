@@ -24,6 +24,7 @@ from finlens.operators.aggregates import distributed_quantiles
 from finlens.operators.indicators import merge_deliveries
 from finlens.operators.ranking import prefix_sums
 from finlens.plans.statements import issuer_order, scored_statements
+from finlens.session import materialize
 from finlens.sources.tables import read_table, write_table
 
 # Benchmark assets whose closes define the event calendar.
@@ -162,7 +163,7 @@ def correlation_tests(pairs: DataFrame, keys: Sequence[str], row_id: str = "doc_
 
 
 def signal_return_correlation_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = policy_event_study(spark, data_dir)
+    events = materialize(policy_event_study(spark, data_dir))
     outcomes = events.select(
         "doc_id", *SIGNALS,
         F.explode(
@@ -185,7 +186,7 @@ def _lagged(events: DataFrame) -> DataFrame:
 
 
 def lagged_signal_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = policy_event_study(spark, data_dir)
+    events = materialize(policy_event_study(spark, data_dir))
     pairs = events.join(_lagged(events), "doc_id").select(
         "asset", "doc_id", F.col("lagged_hawk").alias("x"), F.col("day0_ret").alias("y")
     )
@@ -246,7 +247,7 @@ def surprise_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surprise_returns(spark: SparkSession, data_dir: str, assets: Sequence[str] = SURPRISE_ASSETS) -> DataFrame:
-    events = policy_event_study(spark, data_dir)
+    events = materialize(policy_event_study(spark, data_dir))
     docs = events.select("doc_id", "issuer", "date", "net_hawk_score").distinct()
     kinds = classify_surprises(docs).select("doc_id", "surprise_type")
     joined = events.where(F.col("asset").isin(*assets)).join(kinds, "doc_id")

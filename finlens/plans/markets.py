@@ -26,7 +26,7 @@ from finlens.operators.indicators import (
     with_window_indicators,
 )
 from finlens.operators.ranking import dense_rank_by
-from finlens.session import spread_by
+from finlens.session import materialize, spread_by
 from finlens.sources.tables import read_table
 
 PHASES = ("Markup", "Markdown", "Accumulation", "Distribution", "Transition")
@@ -39,9 +39,22 @@ INDICATOR_COLUMNS = (
 
 # --- bars -----------------------------------------------------------------
 
+def load_bars(spark: SparkSession, data_dir: str, assets=None, start=None, end=None) -> DataFrame:
+    """Current bar per (asset, date) for chosen assets and dates (``end``
+    exclusive). Filters reach the Parquet scan before the merge."""
+    raw = read_table(spark, data_dir, "daily_bars")
+    if assets is not None:
+        raw = raw.where(F.col("asset").isin(*assets))
+    if start is not None:
+        raw = raw.where(F.col("date") >= F.lit(start).cast("date"))
+    if end is not None:
+        raw = raw.where(F.col("date") < F.lit(end).cast("date"))
+    return merge_deliveries(raw)
+
+
 def merged_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current bar per (asset, date): the latest delivery wins, NaN read as null."""
-    return merge_deliveries(read_table(spark, data_dir, "daily_bars"))
+    return load_bars(spark, data_dir)
 
 
 def bars_restatement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +312,7 @@ def asset_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     All parts derive from one merged-bar plan, so the scan and the merge
     shuffle are shared by the branches.
     """
-    merged = merged_bars(spark, data_dir)
+    merged = materialize(merged_bars(spark, data_dir))
     labelled = with_window_indicators(merged).withColumn("cycle_phase", cycle_phase("close", "sma_200", "sma_50", "rsi"))
     rets = aligned_returns(aligned_closes(merged))
     assets = merged.select("asset").distinct()

@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints written to share an intermediate are removed once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -50,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -93,3 +97,27 @@ def spread_rows(df):
     than cores (a single file or row group); larger inputs pass unchanged."""
     n = parallelism(df.sparkSession)
     return df if df.rdd.getNumPartitions() >= n else df.repartition(n)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the
+    written copy.
+
+    Used where several branches of one job read the same expensive
+    intermediate: they then share one computation instead of recomputing it
+    (and its shuffles) per branch, and a lost executor recovers from the
+    written copy rather than the whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def input_stamp(path: str) -> str:
+    """Identity of an input file or folder for cache keys: path, size and
+    modification time when the path is local, else the path alone."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    try:
+        st = os.stat(local)
+        return f"{os.path.abspath(local)}:{st.st_size}:{int(st.st_mtime)}"
+    except OSError:
+        return path
