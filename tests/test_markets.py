@@ -182,3 +182,18 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
         n = len(v)
         ranks = np.nonzero(v == r.value)[0] + 1
         assert r.n == n and any(abs(k - r.p * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_load_bars_filters_reach_the_scan(spark, sf001):
+    import contextlib
+    import io
+
+    df = M.load_bars(spark, sf001, assets=["EQ.CORE", "BD.LONG"], start="2020-01-01", end="2021-01-01")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    plan = buf.getvalue()
+    assert "PushedFilters" in plan and "EQ.CORE" in plan and "2020-01-01" in plan
+    rows = df.select("asset", "date").collect()
+    assert {r.asset for r in rows} == {"EQ.CORE", "BD.LONG"}
+    assert all(dt.date(2020, 1, 1) <= r.date < dt.date(2021, 1, 1) for r in rows)
