@@ -26,7 +26,7 @@ from finlens.operators.indicators import (
     with_window_indicators,
 )
 from finlens.operators.ranking import dense_rank_by
-from finlens.session import materialize, spread_by
+from finlens.session import spread_by
 from finlens.sources.tables import read_table
 
 PHASES = ("Markup", "Markdown", "Accumulation", "Distribution", "Transition")
@@ -243,13 +243,18 @@ def rebased_prices(spark: SparkSession, data_dir: str, base: float = 100.0) -> D
     )
 
 
-def volatility(rets: DataFrame, window: int = 30, periods: int = 252) -> DataFrame:
+def rolling_vol(rets: DataFrame, window: int = 30, periods: int = 252) -> DataFrame:
+    """Annualised rolling volatility per row and its mean per asset."""
     w = series_window("asset", "date")
     frame = w.rowsBetween(-(window - 1), 0)
     vol = F.when(F.count("ret").over(frame) == window, F.stddev_samp("ret").over(frame)) * F.lit(
         float(periods) ** 0.5 * 100.0
     )
-    with_vol = spread_by(rets, "asset").withColumn("vol", vol).withColumn("mean_vol", F.avg("vol").over(Window.partitionBy("asset")))
+    return spread_by(rets, "asset").withColumn("vol", vol).withColumn("mean_vol", F.avg("vol").over(Window.partitionBy("asset")))
+
+
+def volatility(rets: DataFrame, window: int = 30, periods: int = 252) -> DataFrame:
+    with_vol = rolling_vol(rets, window, periods)
     per_asset = with_vol.select("asset", "mean_vol").distinct()
     ranked = dense_rank_by(per_asset, "mean_vol", "vol_rank", descending=True).select("asset", "vol_rank")
     return with_vol.join(ranked, "asset").select("asset", "date", "vol", "mean_vol", "vol_rank")
@@ -259,11 +264,16 @@ def rolling_volatility(spark: SparkSession, data_dir: str, window: int = 30, per
     return volatility(aligned_daily_returns(spark, data_dir), window, periods)
 
 
-def kurtosis_by_asset(rets: DataFrame) -> DataFrame:
+def kurtosis_moments(rets: DataFrame) -> DataFrame:
+    """Bias-corrected excess kurtosis per asset (null below 4 values or for a constant series)."""
     per = rets.groupBy("asset").agg(
         F.count("ret").alias("n"), F.kurtosis("ret").alias("_g"), F.var_pop("ret").alias("_var")
     )
-    per = per.withColumn("kurtosis", F.when(F.col("_var") > 0, bias_corrected_kurtosis(F.col("n"), F.col("_g"))))
+    return per.withColumn("kurtosis", F.when(F.col("_var") > 0, bias_corrected_kurtosis(F.col("n"), F.col("_g"))))
+
+
+def kurtosis_by_asset(rets: DataFrame) -> DataFrame:
+    per = kurtosis_moments(rets)
     return dense_rank_by(per, "kurtosis", "kurt_rank", descending=True).select("asset", "n", "kurtosis", "kurt_rank")
 
 
@@ -312,12 +322,12 @@ def asset_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     All parts derive from one merged-bar plan, so the scan and the merge
     shuffle are shared by the branches.
     """
-    merged = materialize(merged_bars(spark, data_dir))
+    merged = merged_bars(spark, data_dir)
     labelled = with_window_indicators(merged).withColumn("cycle_phase", cycle_phase("close", "sma_200", "sma_50", "rsi"))
     rets = aligned_returns(aligned_closes(merged))
     assets = merged.select("asset").distinct()
-    vol = volatility(rets).select("asset", "mean_vol").distinct()
-    kurt = kurtosis_by_asset(rets).select("asset", "kurtosis")
+    vol = rolling_vol(rets).groupBy("asset").agg(F.avg("vol").alias("mean_vol"))
+    kurt = kurtosis_moments(rets).select("asset", "kurtosis")
     dd = deepest_drawdown(labelled).select("asset", "max_drawdown")
     last = latest_rows(labelled).select("asset", F.col("cycle_phase").alias("last_phase"))
     phase_means = phase_stats(labelled).groupBy("asset").agg(
