@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finlens.functions.exprs import div, round_half_even
+from finlens.functions.exprs import div, nan_to_null, round_half_even
 from finlens.operators.aggregates import bias_corrected_kurtosis, box_stats, equal_width_histogram
 from finlens.operators.correlation import pairwise_correlation
 from finlens.operators.indicators import (
@@ -366,3 +366,62 @@ def yearly_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("year").cast("int").alias("year"), F.col("item_a").alias("asset_a"), F.col("item_b").alias("asset_b"),
         F.col("n_obs").alias("n_dates"), "r",
     ).where(F.col("asset_a") < F.col("asset_b"))
+
+
+# --- persisted tables ----------------------------------------------------------------
+
+def _complete_versions(spark: SparkSession, table: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "bars/_SUCCESS")):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "log/_SUCCESS")):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def upsert_bars(spark: SparkSession, deliveries: DataFrame, table: str) -> DataFrame:
+    """Merge new deliveries into the bars table kept at ``table``.
+
+    The table is a series of complete snapshots ``v=N``, each holding the
+    merged bars and the log of distinct deliveries (asset, date, loaded_at)
+    that ``versions`` counts. A new snapshot is written next to the last
+    complete one and only counts once its files are committed, so a run that
+    stops part-way leaves the previous snapshot current, and rerunning the
+    same deliveries changes nothing (the log is a set, the latest delivery
+    wins).
+    """
+    done = _complete_versions(spark, table)
+    values = ["open", "high", "low", "close", "volume"]
+    new = deliveries.select("asset", "date", "loaded_at", *[nan_to_null(c).alias(c) for c in values])
+    if done:
+        prev = f"{table}/v={done[-1]}"
+        current = spark.read.parquet(f"{prev}/bars").select("asset", "date", "loaded_at", *values)
+        log = spark.read.parquet(f"{prev}/log")
+        new = new.unionByName(current)
+        log = log.unionByName(new.select("asset", "date", "loaded_at"))
+    else:
+        log = new.select("asset", "date", "loaded_at")
+    log = log.distinct()
+    v = F.col("loaded_at")
+    winners = new.groupBy("asset", "date").agg(*[F.max_by(F.col(c), v).alias(c) for c in values], F.max(v).alias("loaded_at"))
+    counts = log.groupBy("asset", "date").agg(F.count("*").alias("versions"))
+    merged = winners.join(counts, ["asset", "date"]).select(
+        "asset", "date", *values, "loaded_at", "versions"
+    )
+    target = f"{table}/v={(done[-1] + 1) if done else 0}"
+    merged.write.mode("overwrite").parquet(f"{target}/bars")
+    log.write.mode("overwrite").parquet(f"{target}/log")
+    return spark.read.parquet(f"{target}/bars")
+
+
+def indicators_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the indicator table, partitioned by asset, keyed by asset and date."""
+    path = f"{out_dir}/market_indicators"
+    market_cycle_indicators(spark, data_dir).write.mode("overwrite").partitionBy("asset").parquet(path)
+    return spark.read.parquet(path)

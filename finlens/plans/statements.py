@@ -242,3 +242,10 @@ def issuer_order() -> Window:
 
 def rounded3(c: Column) -> Column:
     return round_half_even(c, 3)
+
+
+def signals_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the per-document signals table with its sentiment columns."""
+    path = f"{out_dir}/statement_signals"
+    scored_statements(spark, data_dir).select(*SIGNAL_COLUMNS, *SENTIMENT_COLUMNS).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

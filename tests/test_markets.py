@@ -197,3 +197,24 @@ def test_load_bars_filters_reach_the_scan(spark, sf001):
     rows = df.select("asset", "date").collect()
     assert {r.asset for r in rows} == {"EQ.CORE", "BD.LONG"}
     assert all(dt.date(2020, 1, 1) <= r.date < dt.date(2021, 1, 1) for r in rows)
+
+
+def test_upsert_bars_is_incremental_and_idempotent(spark, sf001, tmp_out):
+    raw = spark.read.parquet(f"{sf001}/daily_bars.parquet")
+    first = raw.where(F.col("loaded_at") < "2020-01-01")
+    second = raw.where(F.col("loaded_at") >= "2020-01-01")
+    table = f"{tmp_out}/bars"
+    M.upsert_bars(spark, first, table)
+    M.upsert_bars(spark, second, table)
+    again = M.upsert_bars(spark, second, table)  # a rerun of the same deliveries
+    expected = M.bars_restatement_merge(spark, sf001).toPandas()
+    assert_frames_match(again.select(*expected.columns), expected)
+
+
+def test_writer_jobs(spark, sf001, tmp_out):
+    from finlens.plans import statements as S
+
+    ind = M.indicators_job(spark, sf001, tmp_out)
+    assert ind.count() == M.merged_bars(spark, sf001).count()
+    sig = S.signals_job(spark, sf001, tmp_out)
+    assert "sent_mean" in sig.columns and sig.select("doc_id").distinct().count() == sig.count()
