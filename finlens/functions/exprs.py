@@ -46,11 +46,6 @@ def round_half_even(c: str | Column, places: int) -> Column:
     return F.rint(col(c) * F.lit(scale)) / F.lit(scale)
 
 
-def round_half_up(c: str | Column, places: int) -> Column:
-    """Decimal rounding, half away from zero."""
-    return F.round(col(c), places)
-
-
 def parse_double(c: str | Column) -> Column:
     """Text to double; unparsable text, blanks and NaN become null."""
     x = F.trim(col(c)).try_cast("double")

@@ -88,11 +88,6 @@ def bias_corrected_kurtosis(n: Column, g: Column) -> Column:
     return F.when(n >= 4, (nd - 1) / ((nd - 2) * (nd - 3)) * ((nd + 1) * g + 6))
 
 
-def exact_quantiles(value: str | Column, ps: Sequence[float]) -> Column:
-    """Linear-interpolation quantiles at position p*(n-1)."""
-    return F.percentile(F.col(value) if isinstance(value, str) else value, list(ps))
-
-
 def distributed_quantiles(df: DataFrame, value: str, by: Sequence[str], ps: Sequence[float]) -> DataFrame:
     """Exact linear-interpolation quantiles (position p*(n-1)) without holding
     a group in one task.

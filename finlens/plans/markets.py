@@ -29,7 +29,6 @@ from finlens.operators.ranking import dense_rank_by
 from finlens.session import spread_by
 from finlens.sources.tables import read_table
 
-PHASES = ("Markup", "Markdown", "Accumulation", "Distribution", "Transition")
 INDICATOR_COLUMNS = (
     "asset", "date", "close", "sma_50", "sma_200", "ema_21", "rsi", "macd", "macd_signal", "macd_hist",
     "bb_mid", "bb_upper", "bb_lower", "bb_width", "bb_pct", "obv", "vol_sma20", "vol_ratio", "drawdown",

@@ -14,7 +14,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finlens.functions.exprs import round_half_even
 from finlens.operators.aggregates import value_shares
 from finlens.operators.html import extract_links_batches, extract_text_batches
 from finlens.operators.text import (
@@ -240,10 +239,6 @@ def issuer_order() -> Window:
     return Window.partitionBy("issuer").orderBy(F.col("date").asc_nulls_last(), F.col("doc_id"))
 
 
-def rounded3(c: Column) -> Column:
-    return round_half_even(c, 3)
-
-
 def signals_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the per-document signals table with its sentiment columns."""
     path = f"{out_dir}/statement_signals"

@@ -8,7 +8,6 @@ anything else is an interrupted write that the next run replaces.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,12 +82,3 @@ def write_csv(df: DataFrame, path: str) -> str:
             out = out.withColumn(field.name, F.to_json(field.name))
     out.write.mode("overwrite").option("header", True).csv(path)
     return path
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that needs an OS path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
