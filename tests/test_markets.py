@@ -218,3 +218,25 @@ def test_writer_jobs(spark, sf001, tmp_out):
     assert ind.count() == M.merged_bars(spark, sf001).count()
     sig = S.signals_job(spark, sf001, tmp_out)
     assert "sent_mean" in sig.columns and sig.select("doc_id").distinct().count() == sig.count()
+
+
+def test_added_market_checks_brute_force(spark, sf001):
+    bars = M.labelled_bars(spark, sf001).select("asset", "date", "close", "rsi").toPandas().sort_values(["asset", "date"])
+    got = M.rsi_extreme_forward_returns(spark, sf001).toPandas().set_index("asset")
+    for asset, g in bars.groupby("asset"):
+        c = g.close.reset_index(drop=True)
+        fwd = (c.shift(-30) / c - 1) * 100
+        hit = (g.rsi.reset_index(drop=True) > 80) & fwd.notna()
+        if not hit.any():
+            assert asset not in got.index
+            continue
+        row = got.loc[asset]
+        assert row.n_signals == hit.sum() and abs(row.share_negative - (fwd[hit] < 0).mean()) < 1e-12
+        assert abs(row.mean_fwd_ret - fwd[hit].mean()) < 1e-9
+    rets = M.aligned_daily_returns(spark, sf001).toPandas()
+    rets["year"] = pd.to_datetime(rets.date).dt.year
+    yearly = M.yearly_return_correlation(spark, sf001).toPandas()
+    for r in yearly.sample(n=min(20, len(yearly)), random_state=1).itertuples():
+        wide = rets[rets.year == r.year].pivot(index="date", columns="asset", values="ret")
+        pair = wide[[r.asset_a, r.asset_b]].dropna()
+        assert r.n_dates == len(pair) and abs(r.r - pair[r.asset_a].corr(pair[r.asset_b])) < 1e-9
