@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from finlens.llm.bpe import bpe_decode, bpe_encode
 from finlens.llm.near_duplicates import near_duplicates
 from finlens.sources.tables import read_table
 
@@ -11,3 +15,15 @@ from finlens.sources.tables import read_table
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, on four-word shingles at a similarity of 0.8."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, percent=80)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with the byte-level vocabulary, decode it again, and return digests of ids and text."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens = bpe_encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    return bpe_decode(tokens, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+    )
