@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlens.llm.pieces import PieceCache, piece_starts, row_ids
+from finlens.llm.pieces import PieceCache, piece_runs, row_ids
 from finlens.llm.text_spans import flat_bytes, row_groups
 
 #: How byte-level BPE vocabularies of this kind split text before merging.
@@ -134,8 +134,8 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and each text's first (with the total last)."""
         data, offsets = flat_bytes(texts)
-        starts = piece_starts(data, offsets)
-        ids, counts = self.cache.lookup(data, starts, np.append(starts[1:], len(data)).astype(np.int64)[: len(starts)])
+        starts, ends = piece_runs(data, offsets)
+        ids, counts = self.cache.lookup(data, starts, ends)
         return ids, row_ids(ids, counts, starts, offsets)
 
     def decode(self, ids: np.ndarray) -> str:

@@ -23,15 +23,24 @@ _MARK = np.isin(np.arange(256), list(b'!"#$%&()*+,-./:;=?@[]^_{}~'))
 _SOLID = _ASCII & ~SPACE
 
 
-def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Ascending start positions of the pieces; every non-empty row begins one."""
-    cut = np.zeros(len(data) + 1, dtype=bool)
-    a, b = data[:-1], data[1:]
-    if len(data):
-        cut[1:-1] = (_SOLID[a] & SPACE[b]) | (_LETTER[a] & _MARK[b]) | (_MARK[a] & _LETTER[b])
+def piece_runs(data: np.ndarray, offsets: np.ndarray, with_space: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every piece, in order.
+
+    With ``with_space`` the pieces cover the whole text, else ASCII white
+    space is left out.
+    """
+    n = len(data)
+    cut = np.zeros(n + 1, dtype=bool)
+    letter, mark, space = _LETTER[data], _MARK[data], SPACE[data]
+    if n:
+        cut[1:-1] = (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])
+        cut[1:-1] |= (_ASCII[data[:-1]] & ~space[:-1] if with_space else ~space[:-1]) & space[1:]
     cut[offsets] = True
-    cut[-1] = False
-    return np.flatnonzero(cut)
+    if with_space:
+        starts = np.flatnonzero(cut[:-1])
+        return starts, np.append(starts[1:], n)[: len(starts)]
+    cut[1:-1] |= space[:-1] & ~space[1:]
+    return np.flatnonzero(cut[:-1] & ~space), np.flatnonzero(cut[1:] & ~space) + 1
 
 
 class PieceCache:
@@ -47,35 +56,33 @@ class PieceCache:
         self._clear()
 
     def _clear(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids, self.begin, self.size = [np.empty(0, np.int32)], np.zeros(1, np.int64), 0
+        self.keys, self.place = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.ids, self.begin = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def lookup(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in order, and how many each piece has."""
         codes, distinct = pd.factorize(hash_runs(data, starts, ends))
-        if len(self.place) + len(distinct) > self.most:
+        if len(self.keys) + len(distinct) > self.most:
             self._clear()
-        keys = distinct.tolist()
-        known = self.place
-        new = [k for k, h in enumerate(keys) if h not in known]
-        if new:
+        at = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))
+        new = np.flatnonzero(self.keys[at] != distinct) if len(self.keys) else np.arange(len(distinct))
+        if len(new):
             first = np.empty(len(distinct), np.int64)
             first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
-            raw = data.tobytes()
-            at = first[new]
-            ids, begin = self.encode([raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())])
-            known.update(zip((keys[k] for k in new), range(len(known), len(known) + len(new))))
-            self.ids.append(ids.astype(np.int32))
-            self.begin = np.concatenate([self.begin, self.size + begin[1:]])
-            self.size += len(ids)
-            if len(self.ids) > 64:
-                self.ids = [np.concatenate(self.ids)]
-        flat = np.concatenate(self.ids)
-        place = np.fromiter((known[h] for h in keys), np.int64, len(keys))
+            raw, here = data.tobytes(), first[new]
+            ids, begin = self.encode([raw[a:b] for a, b in zip(starts[here].tolist(), ends[here].tolist())])
+            keys = np.concatenate([self.keys, distinct[new]])
+            place = np.concatenate([self.place, len(self.keys) + np.arange(len(new))])
+            order = np.argsort(keys, kind="stable")
+            self.keys, self.place = keys[order], place[order]
+            self.begin = np.concatenate([self.begin, self.begin[-1] + begin[1:]])
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+            at = np.searchsorted(self.keys, distinct)
+        place = self.place[at]
         # Ids of this group's distinct pieces side by side, so that the long gather below stays in cache.
-        size = (self.begin[place + 1] - self.begin[place])
-        near = np.concatenate([[0], np.cumsum(size)])
-        own = flat[_spread(self.begin[place], size)]
+        size = self.begin[place + 1] - self.begin[place]
+        near = np.cumsum(size) - size
+        own = self.ids[_spread(self.begin[place], size)]
         counts = size[codes]
         return own[_spread(near[codes], counts)], counts
 

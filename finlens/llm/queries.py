@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlens.llm.bpe import bpe_decode, bpe_encode
 from finlens.llm.near_duplicates import near_duplicates
+from finlens.llm.token_files import read_token_files, write_token_files
+from finlens.session import work_dir
 from finlens.sources.tables import read_table
 
 
@@ -27,3 +33,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
     )
+
+
+def _crc32_of_ids(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in ids:
+        yield batch.map(lambda x: zlib.crc32(np.asarray(x, "<u4").tobytes()))
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as Huffman-coded token files, read them back, and return each one's place and checksum."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = work_dir(spark, "token_files")
+    write_token_files(read_table(spark, data_dir, "documents"), vocabulary, path)
+    checksum = F.pandas_udf(_crc32_of_ids, "long")
+    return read_token_files(spark, path).select(
+        "doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"), checksum("token_ids").alias("ids_crc32")
+    )
