@@ -12,11 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlens.llm.bpe import bpe_decode, bpe_encode
+from finlens.llm.grading import fit_quality, grade_documents
+from finlens.llm.main_text import extract_main_text, fit_weights
+from finlens.llm.mixing import mix_sources, source_rates
 from finlens.llm.near_duplicates import near_duplicates
 from finlens.llm.token_files import read_token_files, write_token_files
+from finlens.llm.toxicity import fit_toxicity, toxicity_scores
 from finlens.session import work_dir
 from finlens.sources.tables import read_table
 
+#: Documents whose probability of being sound text is lower are rejected.
+SOUND = 0.3
+
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, on four-word shingles at a similarity of 0.8."""
@@ -49,3 +56,38 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return read_token_files(spark, path).select(
         "doc_id", "start", F.size("token_ids").cast("long").alias("n_tokens"), checksum("token_ids").alias("ids_crc32")
     )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_weights(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document from a model that never sees the held-out quarter of the labels."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4) == 2
+    model = fit_toxicity(docs, labels.where(~held_out))
+    return toxicity_scores(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def label_grades(labels: DataFrame) -> DataFrame:
+    """Grades from binary labels: 0 for poor text, 1 for sound but toxic text, 2 for sound and clean text."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of every document and its probability of reaching each grade."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality(docs, label_grades(read_table(spark, data_dir, "labels")), top=2)
+    return grade_documents(docs.select("doc_id", "text"), model).select(
+        "doc_id", "expected_grade", F.col("reach")[0].alias("p_sound"), F.col("reach")[1].alias("p_clean"), (F.col("reach")[0] >= SOUND).alias("kept")
+    )
+
+
+def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents mixed so that a source's share follows the square root of its size."""
+    docs = read_table(spark, data_dir, "documents")
+    return mix_sources(docs, source_rates(docs))
