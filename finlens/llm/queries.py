@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlens.llm.bpe import bpe_decode, bpe_encode
+from finlens.llm.fingerprints import as_text, half_replaced, likeness, sketch
 from finlens.llm.grading import fit_quality, grade_documents
 from finlens.llm.main_text import extract_main_text, fit_weights
 from finlens.llm.mixing import mix_sources, source_rates
 from finlens.llm.near_duplicates import near_duplicates
+from finlens.llm.quality_rules import apply_rules, default_rules, order_rules, text_measures
 from finlens.llm.token_files import read_token_files, write_token_files
 from finlens.llm.toxicity import fit_toxicity, toxicity_scores
 from finlens.session import work_dir
@@ -91,3 +93,27 @@ def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents mixed so that a source's share follows the square root of its size."""
     docs = read_table(spark, data_dir, "documents")
     return mix_sources(docs, source_rates(docs))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether it passes the quality rules."""
+    docs = text_measures(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    rules = default_rules()
+    base_failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
+    return apply_rules(docs, rules, order_rules(docs, rules)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        base_failed.alias("base_failed"), (~base_failed & F.col("broken_rule").isNull()).alias("kept"), "broken_rule",
+    )
+
+
+def fingerprint_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how alike it is to an edited copy's and to the next document's."""
+    pairs = half_replaced(read_table(spark, data_dir, "documents"))
+    sketched = pairs.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        sketch(F.col("text")).alias("own"), sketch(F.col("edited")).alias("other"), F.coalesce("next_sketch", F.array().cast("array<long>")).alias("next"),
+    )
+    return sketched.select(
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("other")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("other")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
+    )
