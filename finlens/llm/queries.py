@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from finlens.llm.bpe import bpe_decode, bpe_encode
 from finlens.llm.fingerprints import as_text, half_replaced, likeness, sketch
 from finlens.llm.grading import fit_quality, grade_documents
+from finlens.llm.line_dedup import drop_repeated_lines
 from finlens.llm.main_text import extract_main_text, fit_weights
 from finlens.llm.mixing import mix_sources, source_rates
 from finlens.llm.near_duplicates import near_duplicates
@@ -117,3 +118,8 @@ def fingerprint_stability(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("other")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("other")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"),
     )
+
+
+def lines_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier line of the corpus, exactly or nearly."""
+    return drop_repeated_lines(read_table(spark, data_dir, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from finlens.session import work_dir
 
@@ -16,3 +17,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = f"{work_dir(df.sparkSession, name)}/table"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_small(large: DataFrame, small: DataFrame, key: str, how: str = "inner", most: int = 500_000) -> DataFrame:
+    """Join on ``key`` without moving ``large`` if ``small`` has at most ``most`` rows, else by shuffling both.
+
+    The rows are counted on a written copy; the result is the same either way.
+    """
+    small = written(small, "join_side")
+    return large.join(F.broadcast(small) if small.count() <= most else small, key, how)
