@@ -1,15 +1,16 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Each document's distinct word shingles give ``BANDS * ROWS`` minima. Full
-minima, hashed in bands, propose candidates; of each minimum only the lowest
-``BITS`` bits are kept, packed into three 64-bit words, and counting their
-equal fields estimates the similarity after correction for chance matches.
-What passes the estimate is confirmed on the full shingle sets.
+Each document's distinct word shingles give ``MINIMA`` minima. The first ones,
+hashed whole in bands, propose candidates; of each minimum only the lowest
+``BITS`` bits are kept, packed into 64-bit words, and counting their equal
+fields estimates the similarity after correction for chance matches. What
+passes the estimate is confirmed on the full shingle sets. For short texts, a
+bitmap with the parity of the shingles also rules pairs out for certain.
 
 Documents with equal shingle sets form one class before any pair is made, and
-a band's classes are tested against its first class only. Classes that share
-a band but stay apart after that are tested with each other, so no link is
-lost, while a group of many near copies costs a few tests per member.
+a band's classes are tested against ``HEADS`` of its classes only. Classes that
+share a band but stay apart after that are tested with each other, so no link
+is lost, while a group of many near copies costs a few tests per member.
 """
 
 from __future__ import annotations
@@ -27,12 +28,15 @@ from finlens.llm.text_spans import LOWER, distinct_by_row, flat_bytes, hash_runs
 
 #: A pair of similarity 0.8 shares a band with probability 1 - (1 - 0.8**4)**24, or 0.999997.
 BANDS, ROWS, BITS = 24, 4, 2
-_N = BANDS * ROWS
+#: Minima behind an estimate; its standard deviation at a similarity of 0.8 is 0.02.
+MINIMA = 384
+HEADS = 3
+PARITY_BITS = 512
 _FIELDS = 0x5555555555555555
 
 _seeds = np.random.default_rng(11)
-_FACTORS = _seeds.integers(0, 1 << 32, _N, dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _seeds.integers(0, 1 << 32, _N, dtype=np.uint32)
+_FACTORS = _seeds.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
+_SHIFTS = _seeds.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,20 +64,31 @@ def pack_low_bits(mins: np.ndarray) -> np.ndarray:
     per_word = 64 // BITS
     words = [
         np.bitwise_or.reduce(low[w : w + per_word] << (np.arange(len(low[w : w + per_word]), dtype=np.uint64) * np.uint64(BITS))[:, None])
-        for w in range(0, _N, per_word)
+        for w in range(0, MINIMA, per_word)
     ]
     return np.stack(words, axis=1)
 
 
 def band_keys(mins: np.ndarray) -> np.ndarray:
     """One hash per band of minima, one row per set."""
-    wide = mins.astype(np.uint64).reshape(BANDS, ROWS, -1)
+    wide = mins[: BANDS * ROWS].astype(np.uint64).reshape(BANDS, ROWS, -1)
     keys = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], mins.shape[1], axis=1)
     for r in range(ROWS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + wide[:, r])
     return keys.T
 
 
+def parity_bits(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether each set has an odd number of members per hashed place, packed into 64-bit words, one row per set.
+
+    Two sets differ in at least as many members as their bitmaps in bits.
+    """
+    rows = len(first) - 1
+    place = np.repeat(np.arange(rows) * PARITY_BITS, np.diff(first)) + (values % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = (np.bincount(place, minlength=rows * PARITY_BITS) & 1).astype(bool)
+    return np.packbits(odd).view(np.uint64).reshape(rows, -1)
+
+
 def _longs(rows: np.ndarray) -> pa.Array:
     """A two-dimensional array as a column of lists."""
     n, width = rows.shape
@@ -88,13 +103,14 @@ def _signatures(size: int):
             counts = np.diff(first)
             some = counts > 0
             begin = np.concatenate([first[:-1][some], first[-1:]])
-            key, packed, bands = np.zeros(len(counts), np.uint64), np.zeros((len(counts), _N * BITS // 64), np.uint64), np.zeros((len(counts), BANDS), np.uint64)
+            key, packed, bands = np.zeros(len(counts), np.uint64), np.zeros((len(counts), MINIMA * BITS // 64), np.uint64), np.zeros((len(counts), BANDS), np.uint64)
+            parity = np.zeros((len(counts), PARITY_BITS // 64), np.uint64)
             if some.any():
                 mins = minima(values, begin)
-                key[some], packed[some], bands[some] = _set_keys(values, begin), pack_low_bits(mins), band_keys(mins)
+                key[some], packed[some], bands[some], parity[some] = _set_keys(values, begin), pack_low_bits(mins), band_keys(mins), parity_bits(values, begin)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts), pa.array(key.view(np.int64)), _longs(packed), _longs(bands)],
-                names=["id", "n", "node", "packed", "bands"],
+                [batch.column("id"), pa.array(counts), pa.array(key.view(np.int64)), _longs(packed), _longs(bands), _longs(parity)],
+                names=["id", "n", "node", "packed", "bands", "parity"],
             )
 
     return run
@@ -117,13 +133,13 @@ def _sets(size: int):
 def most_unequal_fields(percent: int) -> int:
     """Packed fields that may differ in a pair of this similarity, five standard deviations above the mean."""
     equal = percent / 100 + (1 - percent / 100) / 2**BITS
-    return int(_N * (1 - equal) + 5 * (_N * equal * (1 - equal)) ** 0.5)
+    return int(MINIMA * (1 - equal) + 5 * (MINIMA * equal * (1 - equal)) ** 0.5)
 
 
 def unequal_fields(a: Column, b: Column) -> Column:
     """How many packed fields of two signatures differ, by bit counts."""
     total = F.lit(0)
-    for w in range(_N * BITS // 64):
+    for w in range(MINIMA * BITS // 64):
         x = a[w].bitwiseXOR(b[w])
         total = total + F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(_FIELDS)))
     return total
@@ -132,7 +148,15 @@ def unequal_fields(a: Column, b: Column) -> Column:
 def estimated_similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity estimated from two packed signatures, corrected for fields that are equal by chance."""
     chance = 1 / 2**BITS
-    return F.greatest(F.lit(0.0), (1 - unequal_fields(a, b) / _N - chance) / (1 - chance))
+    return F.greatest(F.lit(0.0), (1 - unequal_fields(a, b) / MINIMA - chance) / (1 - chance))
+
+
+def _may_match(x: str, y: str, percent: int) -> Column:
+    """Whether two classes can be similar enough by their estimate and their parity bitmaps."""
+    a, b = F.col(f"{x}.parity"), F.col(f"{y}.parity")
+    different = sum((F.bit_count(a[w].bitwiseXOR(b[w])) for w in range(PARITY_BITS // 64)), F.lit(0))
+    close = unequal_fields(F.col(f"{x}.packed"), F.col(f"{y}.packed")) <= most_unequal_fields(percent)
+    return (different * (100 + percent) <= (F.col(f"{x}.n") + F.col(f"{y}.n")) * (100 - percent)) & close
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -163,33 +187,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     rows = written(
-        texts.mapInArrow(_signatures(shingle_words), f"id {id_type}, n long, node long, packed array<long>, bands array<long>"), "signatures"
+        texts.mapInArrow(_signatures(shingle_words), f"id {id_type}, n long, node long, packed array<long>, bands array<long>, parity array<long>"), "signatures"
     )
     linkable = (F.col("n") > 0) & F.col("id").isNotNull()
     classes = rows.where(linkable).dropDuplicates(["node"])
-    banded = classes.select("id", "node", "packed", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head != last").select("band", "head")
+    banded = classes.select("id", "node", "n", "packed", "parity", F.explode("bands").alias("band"))
+    drawn = [F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(HEADS)]
+    heads = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.array_distinct(F.array(*drawn)).alias("heads")).where("low != high").select("band", "heads")
     members = written(banded.join(heads, "band"), "bands")
     mates = members.select("id").distinct()
     sets = written(
         texts.join(mates, "id", "left_semi").mapInArrow(_sets(shingle_words), "node long, shingles array<long>").dropDuplicates(["node"]), "sets"
     )
-    signed = members.select(F.col("node").alias("head"), F.col("packed").alias("head_packed")).dropDuplicates(["head"])
-    most = most_unequal_fields(percent)
-    first_pairs = (
-        members.where("node != head").select("head", "node", "packed").dropDuplicates(["head", "node"]).join(signed, "head")
-        .where(unequal_fields(F.col("packed"), F.col("head_packed")) <= most)
-        .select(F.col("head").alias("a"), F.col("node").alias("b"))
-    )
+    x, y = members.select(F.explode("heads").alias("head"), "node", "n", "packed", "parity").where("node != head").dropDuplicates(["head", "node"]).alias("x"), members.dropDuplicates(["node"]).alias("y")
+    first_pairs = x.join(y, (F.col("x.head") == F.col("y.node")) & _may_match("x", "y", percent)).select(F.col("x.head").alias("a"), F.col("x.node").alias("b"))
     links = written(_confirmed(first_pairs, sets, percent), "links")
     roots = connected_components(links)
 
-    placed = members.join(roots, "node", "left").select("band", "node", "packed", F.coalesce("root", "node").alias("root"))
+    placed = members.join(roots, "node", "left").select("band", "node", "n", "packed", "parity", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
     apart = written(placed.join(mixed, "band", "left_semi"), "apart")
     x, y = apart.alias("x"), apart.alias("y")
     more_pairs = (
-        x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root")) & (unequal_fields(F.col("x.packed"), F.col("y.packed")) <= most))
+        x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root")) & _may_match("x", "y", percent))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     )
     more = written(_confirmed(more_pairs, sets, percent), "links")
