@@ -98,8 +98,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     near = marks.alias("x").join(heads.alias("y"), (F.col("x.mark") == F.col("y.mark")) & (F.col("x.set") != F.col("y.set")) & _may_match("x", "y", percent))
     settled = written(_later_of_similar(written(near.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), "pairs"), firsts, texts, classes, percent), "settled")
 
-    flagged = join_small(lines, settled.withColumn("settled", F.lit(True)), "set", "left").withColumn("open", F.col("settled").isNull())
-    rows = flagged.select("set", "n", "parity", "open", F.posexplode("prefix").alias("at", "word")).distinct()
+    # One line stands for its class.
+    single = lines.join(firsts, ["set", "doc_id", "line_no"], "left_semi").select("set", "n", "parity", "prefix")
+    flagged = join_small(single, settled.withColumn("settled", F.lit(True)), "set", "left").withColumn("open", F.col("settled").isNull())
+    rows = flagged.select("set", "n", "parity", "open", F.posexplode("prefix").alias("at", "word"))
     x, y = rows.alias("x"), rows.alias("y")
     # An open line may match any line; of two open ones the pair is made once.
     once = F.col("x.open") & (~F.col("y.open") | (F.col("x.set") < F.col("y.set")))

@@ -74,14 +74,19 @@ def default_rules() -> dict[str, Column]:
     }
 
 
-def order_rules(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = 2_000) -> list[str]:
+def sample_documents(docs: DataFrame, rows: int = 2_000) -> DataFrame:
+    """At most ``rows`` ids chosen by a hash, with all columns of ``docs``."""
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(rows).distinct()
+    return written(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), "rule_sample")
+
+
+def order_rules(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
     """Names of the rules, those that reject most per second of work first.
 
-    Each rule runs alone over at most ``sample_rows`` documents chosen by a
-    hash of the id; the time of a rule that does nothing is taken off.
+    Each rule runs alone over the sample, which has the columns it needs; the
+    time of a rule that does nothing is taken off.
     """
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_rows).distinct()
-    sample = written(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), "rule_sample")
+    sample = written(sample, "rule_sample")
 
     def run(rule: Column) -> tuple[float, int]:
         began = time.perf_counter()

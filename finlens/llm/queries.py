@@ -18,7 +18,7 @@ from finlens.llm.line_dedup import drop_repeated_lines
 from finlens.llm.main_text import extract_main_text, fit_weights
 from finlens.llm.mixing import mix_sources, source_rates
 from finlens.llm.near_duplicates import near_duplicates
-from finlens.llm.quality_rules import apply_rules, default_rules, order_rules, text_measures
+from finlens.llm.quality_rules import apply_rules, default_rules, order_rules, sample_documents, text_measures
 from finlens.llm.token_files import read_token_files, write_token_files
 from finlens.llm.toxicity import fit_toxicity, toxicity_scores
 from finlens.session import work_dir
@@ -98,10 +98,11 @@ def balanced_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether it passes the quality rules."""
-    docs = text_measures(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     rules = default_rules()
+    order = order_rules(text_measures(sample_documents(docs)), rules)
     base_failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
-    return apply_rules(docs, rules, order_rules(docs, rules)).select(
+    return apply_rules(text_measures(docs), rules, order).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & F.col("broken_rule").isNull()).alias("kept"), "broken_rule",
     )
