@@ -46,6 +46,11 @@ def round_half_even(c: str | Column, places: int) -> Column:
     return F.rint(col(c) * F.lit(scale)) / F.lit(scale)
 
 
+def strip_space(c: str | Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+
+
 def parse_double(c: str | Column) -> Column:
     """Text to double; unparsable text, blanks and NaN become null."""
     x = F.trim(col(c)).try_cast("double")

@@ -5,8 +5,6 @@ Used only on aggregated rows (one per tested pair), never per input row.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -14,70 +12,49 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny, eps = 1e-300, 3e-16
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(96)
 
 
-def t_two_sided_p(t: float, df: float) -> float:
-    """Two-sided p-value of Student's t with ``df`` degrees of freedom."""
-    if t is None or df is None or math.isnan(t) or df <= 0:
-        return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+def _tail_area(angle: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """Integral of ``cos(x) ** (df - 1)`` from ``angle`` to pi/2, relative to its value at ``angle``.
+
+    The interval ends where the integrand has fallen below 1e-20 of its start,
+    so the nodes stay dense however large ``df`` is.
+    """
+    power = df - 1
+    with np.errstate(divide="ignore"):
+        width = np.minimum.reduce([np.pi / 2 - angle, np.sqrt(92 / power), 46 / (power * np.tan(angle))])
+    x = angle[:, None] + width[:, None] * (_NODES + 1) / 2
+    log_ratio = 0.5 * (np.log1p(-np.sin(x) ** 2) - np.log1p(-np.sin(angle) ** 2)[:, None])
+    return width / 2 * (np.exp(power[:, None] * log_ratio) @ _WEIGHTS)
 
 
-def correlation_p(r: float, n: float) -> float:
-    """Two-sided p-value of a correlation ``r`` over ``n`` pairs
-    (``t = r * sqrt((n-2)/(1-r^2))`` on n-2 degrees of freedom)."""
-    if r is None or n is None or math.isnan(r) or n < 3:
+def correlation_p(r, n) -> np.ndarray:
+    """Two-sided p-values of correlations ``r`` over ``n`` pairs.
+
+    With ``t = sqrt(df) * tan(x)`` Student's density becomes a power of
+    ``cos(x)``, and the correlation is ``sin(x)``. NaN for fewer than three
+    pairs or a missing correlation.
+    """
+    r, n = np.atleast_1d(np.asarray(r, float)), np.atleast_1d(np.asarray(n, float))
+    out = np.where(np.isnan(r) | ~(n >= 3), np.nan, 0.0)
+    some = ~np.isnan(out) & (np.abs(r) < 1)
+    angle, df = np.arcsin(np.abs(r[some])), n[some] - 2
+    start = np.exp((df - 1) * 0.5 * np.log1p(-r[some] ** 2))
+    out[some] = np.minimum(1.0, start * _tail_area(angle, df) / _tail_area(np.zeros_like(angle), df))
+    return out
+
+
+def t_two_sided_p(t: float, df: float) -> float:
+    """Two-sided p-value of Student's t with ``df`` degrees of freedom."""
+    if not df > 0:
         return float("nan")
-    if abs(r) >= 1.0:
-        return 0.0
-    df = n - 2.0
-    return t_two_sided_p(r * math.sqrt(df / (1.0 - r * r)), df)
+    return float(correlation_p(1.0 if np.isinf(t) else t / np.sqrt(df + t * t), df + 2)[0])
 
 
 @F.pandas_udf(T.DoubleType())
 def _correlation_p_udf(r: pd.Series, n: pd.Series) -> pd.Series:
-    out = [correlation_p(float(a), float(b)) if pd.notna(a) and pd.notna(b) else np.nan for a, b in zip(r, n)]
-    return pd.Series(out, dtype="float64")
+    return pd.Series(correlation_p(r, n))
 
 
 def correlation_p_value(r: Column, n: Column) -> Column:

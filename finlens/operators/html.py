@@ -56,12 +56,24 @@ def parse(html: str) -> _Node:
     return b.root
 
 
-def _strings(node):
-    for c in node.children:
-        if isinstance(c, str):
+def _below(node, enter=lambda tag: True):
+    """Everything below ``node`` in page order, without what lies in elements that ``enter`` refuses.
+
+    A stack of iterators, as unclosed tags can nest to any depth.
+    """
+    stack = [iter(node.children)]
+    while stack:
+        for c in stack[-1]:
             yield c
-        elif c.tag not in _HIDDEN:
-            yield from _strings(c)
+            if not isinstance(c, str) and enter(c.tag):
+                stack.append(iter(c.children))
+                break
+        else:
+            stack.pop()
+
+
+def _strings(node):
+    return (c for c in _below(node, lambda tag: tag not in _HIDDEN) if isinstance(c, str))
 
 
 def visible_text(node) -> str:
@@ -70,10 +82,7 @@ def visible_text(node) -> str:
 
 
 def _walk(node):
-    for c in node.children:
-        if not isinstance(c, str):
-            yield c
-            yield from _walk(c)
+    return (c for c in _below(node) if not isinstance(c, str))
 
 
 def _class_matches(value: str, pattern: re.Pattern) -> bool:

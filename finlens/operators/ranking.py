@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finlens.session import materialize
+
 
 def _ranges(df: DataFrame, ranges: int | None) -> int:
     return ranges or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
@@ -26,6 +28,15 @@ def _sort_key(c: Column, descending: bool, nulls_first: bool) -> Column:
     return c.asc_nulls_first() if nulls_first else c.asc_nulls_last()
 
 
+def _in_ranges(df: DataFrame, n: int, *order: Column) -> DataFrame:
+    """Rows with the number of their range as ``_rb``.
+
+    Spark samples the range boundaries anew whenever a plan runs, so the
+    result is written once: row numbers and range totals then agree.
+    """
+    return materialize(df.repartitionByRange(n, *order).withColumn("_rb", F.spark_partition_id()))
+
+
 def prefix_sums(
     table: DataFrame, keys: Sequence[str], order: Sequence[Column], weights: dict[str, str], ranges: int | None = None
 ) -> DataFrame:
@@ -38,9 +49,7 @@ def prefix_sums(
     """
     keys = list(keys)
     n = _ranges(table, ranges)
-    bucketed = table.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *order).withColumn(
-        "_rb", F.spark_partition_id()
-    )
+    bucketed = _in_ranges(table, n, *[F.col(k).asc_nulls_first() for k in keys], *order)
     local_w = Window.partitionBy("_rb", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = bucketed.withColumns(
         {f"_local_{w}": F.coalesce(F.sum(w).over(local_w), F.lit(0)) for w in weights}
@@ -107,7 +116,7 @@ def row_number_by(df: DataFrame, order: Sequence[Column], out: str, ranges: int
     and shifted by the row counts of the ranges before.
     """
     n = _ranges(df, ranges)
-    bucketed = df.repartitionByRange(n, *order).withColumn("_rb", F.spark_partition_id())
+    bucketed = _in_ranges(df, n, *order)
     local = bucketed.withColumn("_local", F.row_number().over(Window.partitionBy("_rb").orderBy(*order)))
     sizes = local.groupBy("_rb").agg(F.count("*").alias("_size"))
     # At most one row per range.

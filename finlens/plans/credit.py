@@ -187,7 +187,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned accounts table, written once per input under the shared
     checkpoint folder and reused while complete."""
-    stamp = input_stamp(f"{data_dir.rstrip('/')}/card_accounts.parquet")
+    stamp = input_stamp(spark, f"{data_dir.rstrip('/')}/card_accounts.parquet")
     key = hashlib.sha1(stamp.encode()).hexdigest()[:16]
     path = f"{checkpoint_root(spark)}/accounts_clean/{key}"
     return cached_table(spark, path, lambda: clean_accounts(_raw(spark, data_dir)))

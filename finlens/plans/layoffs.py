@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from finlens.functions.exprs import strip_space
 from finlens.operators.ranking import rank_by, row_number_by
 from finlens.sources.tables import read_table, stage_table, write_table
 
@@ -41,7 +42,7 @@ def standardize_layoffs(raw: DataFrame) -> DataFrame:
     for alias, name in COUNTRY_ALIASES.items():
         country = F.when(country == alias, F.lit(name)).otherwise(country)
     cleaned = raw.select(
-        F.trim(F.col("company")).alias("company"),
+        strip_space("company").alias("company"),
         "location",
         "total_laid_off",
         "date",

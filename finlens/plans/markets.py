@@ -356,6 +356,39 @@ def rsi_extreme_forward_returns(spark: SparkSession, data_dir: str, level: float
     )
 
 
+def rsi_oversold_rebound(spark: SparkSession, data_dir: str, level: float = 25.0, horizon: int = 30) -> DataFrame:
+    """How often and how far the close rises over the ``horizon`` bars after an
+    RSI reading below ``level``, per asset; every such bar is a signal."""
+    w = series_window("asset", "date")
+    fwd = (div(F.lead("close", horizon).over(w), F.col("close")) - F.lit(1.0)) * F.lit(100.0)
+    signals = _window_bars(spark, data_dir).withColumn("fwd_ret", fwd).where(F.round("rsi", 9) < level)
+    return signals.groupBy("asset").agg(
+        F.count("*").alias("n_signals"),
+        F.count("fwd_ret").alias("n_returns"),
+        F.percentile("fwd_ret", 0.5).alias("median_return"),
+        F.avg((F.col("fwd_ret") > 0).cast("double")).alias("share_positive"),
+    )
+
+
+def phase_beta(spark: SparkSession, data_dir: str, benchmark: str = "CX.MAJOR") -> DataFrame:
+    """Beta of each asset's return against the benchmark's within each of the benchmark's cycle phases.
+
+    Returns run between neighbouring dates on which both have a close above zero.
+    """
+    own = with_window_indicators(load_bars(spark, data_dir, assets=[benchmark])).withColumn("rsi", F.round("rsi", 9))
+    bench = own.select("date", F.col("close").alias("_bench"), cycle_phase("close", "sma_200", "sma_50", "rsi").alias("cycle_phase"))
+    bars = merged_bars(spark, data_dir).where("close > 0").select("asset", "date", "close")
+    # The benchmark has one row per calendar day at most.
+    both = bars.join(F.broadcast(bench.where("_bench > 0")), "date")
+    w = series_window("asset", "date")
+    rets = both.withColumns({
+        "r": F.col("close") / F.lag("close").over(w) - 1,
+        "b": F.col("_bench") / F.lag("_bench").over(w) - 1,
+    }).where("r is not null")
+    beta = F.try_divide(F.covar_samp("r", "b"), F.var_samp("b"))
+    return rets.groupBy("asset", "cycle_phase").agg(F.count("*").alias("n_days"), F.when(F.min("b") < F.max("b"), beta).alias("beta"))
+
+
 def yearly_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlation of aligned daily returns within each calendar year,
     to see how co-movement between assets changes between eras."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,28 +57,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def parallelism(spark: SparkSession) -> int:
-    """Number of tasks that keep every core busy."""
-    return max(spark.sparkContext.defaultParallelism, 1)
-
-
 def spread_by(df, *keys):
-    """Hash-partition by ``keys`` into one partition per core before CPU-heavy
-    per-key work (series windows, grouped Arrow passes).
+    """Hash-partition by ``keys`` into ``spark.sql.shuffle.partitions`` tasks
+    before CPU-heavy per-key work (series windows, grouped Arrow passes).
 
-    Adaptive execution sizes shuffles by bytes, so a table that is small on
-    disk but expensive per row can be squeezed into one task; an explicit
-    partition count keeps the work spread, and later operators on the same
-    keys reuse this partitioning without another exchange.
+    Adaptive execution merges partitions that are small in bytes, which would
+    squeeze a small table that is expensive per row into one task; a stated
+    number keeps the cluster's setting.
     """
-    return df.repartition(parallelism(df.sparkSession), *keys)
-
-
-def spread_rows(df):
-    """Spread rows over all cores when the input arrives in fewer partitions
-    than cores (a single file or row group); larger inputs pass unchanged."""
-    n = parallelism(df.sparkSession)
-    return df if df.rdd.getNumPartitions() >= n else df.repartition(n)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def materialize(df):
@@ -95,12 +81,13 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def input_stamp(path: str) -> str:
-    """Identity of an input file or folder for cache keys: path, size and
-    modification time when the path is local, else the path alone."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    try:
-        st = os.stat(local)
-        return f"{os.path.abspath(local)}:{st.st_size}:{int(st.st_mtime)}"
-    except OSError:
-        return path
+def input_stamp(spark: SparkSession, path: str) -> str:
+    """Identity of an input for cache keys: the name, length and modification
+    time of each of its files, asked of whatever file system holds it."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return "\n".join(sorted(found))

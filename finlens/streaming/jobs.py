@@ -59,7 +59,7 @@ BARS_SCHEMA = T.StructType(
 )
 
 
-def bars_stream(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+def bars_stream(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Continuous upsert of bar deliveries: exact repeats are dropped by their
     (asset, date, loaded_at) key, then a streaming aggregate keeps the
     latest delivery per (asset, date) and counts distinct deliveries."""
@@ -92,7 +92,7 @@ CAFE_REVENUE_SCHEMA = T.StructType(
 )
 
 
-def cafe_revenue_stream(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+def cafe_revenue_stream(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Row-level repair only (no lookups across rows), deduplication by
     transaction id in the state store, then a running aggregate per day and
     location."""
@@ -138,7 +138,7 @@ LAYOFFS_SCHEMA = T.StructType(
 )
 
 
-def layoffs_stream(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+def layoffs_stream(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Clean each arriving report, drop rows without either metric and any
     row identical to one already kept (however late), append the rest."""
     schema = spark.read.parquet(source).schema
@@ -169,7 +169,7 @@ SIGNALS_SCHEMA = T.StructType(
 
 def statements_stream(
     spark: SparkSession, source: str, terms: DataFrame, valences: DataFrame, table: str, checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keyword signals and sentence sentiment for each new document; a
     document delivered again is dropped by its id before scoring."""

@@ -15,6 +15,9 @@ def test_t_tail_matches_published_tables():
     assert abs(t_two_sided_p(2.086, 20) - 0.05) < 1e-4
     assert abs(t_two_sided_p(3.169, 10) - 0.01) < 1e-4
     assert abs(t_two_sided_p(1.0, 1) - 0.5) < 1e-12
+    assert abs(t_two_sided_p(12.706, 1) - 0.05) < 1e-4
+    # At very many degrees of freedom t is normal.
+    assert abs(t_two_sided_p(1.959964, 1e9) - 0.05) < 1e-7 and abs(t_two_sided_p(6.0, 1e9) / 1.973175e-9 - 1) < 1e-4
     assert correlation_p(1.0, 10) == 0.0
 
 

@@ -51,3 +51,10 @@ def test_cleaning_job_stages_and_writes(spark, sf001, tmp_out):
     out = L.layoffs_cleaning_job(spark, sf001, tmp_out)
     assert out.count() == L.layoffs_cleaning(spark, sf001).count()
     assert spark.read.parquet(f"{tmp_out}/layoffs_staging").count() == spark.read.parquet(f"{sf001}/layoff_reports.parquet").count()
+
+
+def test_names_lose_white_space_of_any_kind(spark):
+    from finlens.functions.exprs import strip_space
+
+    df = spark.createDataFrame([("\tAcme  Co\u00a0\n",), ("",), (None,)], "company string")
+    assert [r[0] for r in df.select(strip_space("company")).collect()] == ["Acme  Co", "", None]

@@ -221,7 +221,7 @@ def test_writer_jobs(spark, sf001, tmp_out):
 
 
 def test_added_market_checks_brute_force(spark, sf001):
-    bars = M.labelled_bars(spark, sf001).select("asset", "date", "close", "rsi").toPandas().sort_values(["asset", "date"])
+    bars = M.labelled_bars(spark, sf001).select("asset", "date", "close", "rsi", "sma_50", "sma_200").toPandas().sort_values(["asset", "date"])
     got = M.rsi_extreme_forward_returns(spark, sf001).toPandas().set_index("asset")
     for asset, g in bars.groupby("asset"):
         c = g.close.reset_index(drop=True)
@@ -240,3 +240,26 @@ def test_added_market_checks_brute_force(spark, sf001):
         wide = rets[rets.year == r.year].pivot(index="date", columns="asset", values="ret")
         pair = wide[[r.asset_a, r.asset_b]].dropna()
         assert r.n_dates == len(pair) and abs(r.r - pair[r.asset_a].corr(pair[r.asset_b])) < 1e-9
+
+
+def test_oversold_rebound_and_phase_beta_match_pandas(spark, sf001):
+    bars = M.market_cycle_indicators(spark, sf001).select("asset", "date", "close", "rsi", "sma_50", "sma_200").toPandas().sort_values(["asset", "date"])
+    bars["fwd"] = (bars.groupby("asset").close.shift(-30) / bars.close - 1) * 100
+    low = bars[bars.rsi.round(9) < 25]
+    got = M.rsi_oversold_rebound(spark, sf001).toPandas().set_index("asset").sort_index()
+    groups = low.groupby("asset").fwd
+    assert got.n_signals.tolist() == groups.size().tolist() and got.n_returns.tolist() == groups.count().tolist()
+    assert np.allclose(got.median_return.astype(float), groups.median(), equal_nan=True)
+
+    bench = bars[(bars.asset == "CX.MAJOR") & (bars.close > 0)].rename(columns={"close": "b"})
+    up, rsi = bench.b > bench.sma_200, bench.rsi.round(9)
+    rules = [~up & (rsi < 40), up & (rsi > 70), up & (bench.sma_50 > bench.sma_200) & rsi.between(50, 70), ~up & rsi.between(30, 50)]
+    bench["cycle_phase"] = np.select(rules, ["Markdown", "Distribution", "Markup", "Accumulation"], "Transition")
+    bench = bench[["date", "b", "cycle_phase"]]
+    both = bars[bars.close > 0].merge(bench, on="date").sort_values(["asset", "date"])
+    both[["r", "b"]] = both.groupby("asset")[["close", "b"]].pct_change()
+    want = {k: (len(g), g.r.cov(g.b) / g.b.var()) for k, g in both.dropna(subset=["r"]).groupby(["asset", "cycle_phase"]) if len(g) > 2}
+    rows = {(r.asset, r.cycle_phase): (r.n_days, r.beta) for r in M.phase_beta(spark, sf001).collect()}
+    for key, (n, beta) in want.items():
+        assert rows[key][0] == n and (np.isnan(beta) or abs(rows[key][1] - beta) < 1e-8), key
+    assert all(b is None or abs(b - 1) < 1e-12 for (a, _), (_, b) in rows.items() if a == "CX.MAJOR")

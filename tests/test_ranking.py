@@ -60,3 +60,22 @@ def test_distributed_quantiles_match_pandas(spark):
     for r in got.itertuples():
         v = pdf[pdf.g == r.g].v.dropna()
         assert r.n == len(v) and abs(r.quantile - v.quantile(r.p)) < 1e-9
+
+
+@pytest.fixture
+def coarse_ranges(spark):
+    """Range boundaries from one sampled row per partition, so that they differ whenever they are sampled anew."""
+    conf = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "1", "spark.sql.exchange.reuse": "false"}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k in conf:
+        spark.conf.unset(k)
+
+
+def test_numbers_and_sums_hold_when_boundaries_are_sampled_again(spark, coarse_ranges):
+    df = spark.range(4000, numPartitions=7).select((F.xxhash64("id") % 10**9).alias("v"), F.col("id").alias("other"), F.lit(1).alias("one"))
+    numbered = row_number_by(df, [F.col("v"), F.col("other")], "n", ranges=9)
+    assert [r.n for r in numbered.orderBy("v", "other").collect()] == list(range(1, 4001))
+    sums = prefix_sums(df, [], [F.col("v"), F.col("other")], {"one": "before"}, 9)
+    assert sorted(r.before for r in sums.collect()) == list(range(4000))

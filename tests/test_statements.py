@@ -154,3 +154,11 @@ def test_longest_and_counts(spark, sf001):
     assert top.word_count == sig.word_count.max() and abs(top.mean_word_count - sig.word_count.mean()) < 1e-9
     counts = S.stance_counts(spark, sf001).toPandas()
     assert counts.n_docs.sum() == len(sig) and abs(counts.share.sum() - 1) < 1e-12
+
+
+def test_deeply_nested_page_is_read():
+    from finlens.operators.html import links, main_text
+
+    page = "<p>word " * 5000 + '<a href="/newsevents/pressreleases/monetary1.htm">Statement</a>'
+    assert main_text(page, fallback_chars=10**6).count("word") == 5000
+    assert links(page, "https://bank.example.org/x") == ["https://bank.example.org/newsevents/pressreleases/monetary1.htm"]
