@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlens.llm.bpe import bpe_encode
+from finlens.llm.expressions import WORD
 from finlens.llm.grading import fit_quality, grade_documents
 from finlens.llm.line_dedup import drop_repeated_lines
 from finlens.llm.mixing import mix_sources, source_rates
@@ -29,8 +30,10 @@ def keep_sound_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_lines_once(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that repeat an earlier line; ``n_chars`` follows the shorter text."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Drop lines that repeat an earlier line, and documents that have no word left; ``n_chars`` follows the shorter text."""
+    shorter = drop_repeated_lines(docs)
+    emptied = (F.col("n_removed") > 0) & ~F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    return shorter.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from finlens.llm.expressions import bind, positions, words_of
 from finlens.llm.tables import join_small, written
 
 #: Word frequencies are counted in this many hashed groups, whatever the size of the vocabulary.
-GROUPS = 1 << 18
+GROUPS = 1 << 16
 
 
 def word_classes(docs: DataFrame) -> Column:

@@ -22,7 +22,7 @@ def test_stages_keep_columns_and_take_effect(spark, folder):
         assert docs.columns[: len(columns)] == columns
         sizes.append(docs.count())
     assert docs.columns == [*columns, "token_ids"]
-    assert sizes[1] < sizes[0] and sizes[2] == sizes[1] and sizes[3] < sizes[2] and sizes[5] == sizes[4] > 0
+    assert sizes[1] < sizes[0] and sizes[2] < sizes[1] and sizes[3] <= sizes[2] and sizes[5] == sizes[4] > 0
 
 
 def test_empty_table(spark):
