@@ -17,16 +17,24 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finlens.llm.expressions import bind, positions, words_of
+from finlens.llm.expressions import bind, positions
 from finlens.llm.tables import join_small, written
 
 #: Word frequencies are counted in this many hashed groups, whatever the size of the vocabulary.
 GROUPS = 1 << 16
 
 
+def _spaced(text: Column) -> Column:
+    """The lower-cased text with a plain space for every other ASCII white space but line feeds."""
+    text = F.lower(text)
+    for gap in "\t\x0b\f\r":
+        text = F.replace(text, F.lit(gap), F.lit(" "))
+    return text
+
+
 def word_classes(docs: DataFrame) -> Column:
     """How frequent each group of words is, as a constant array; eight classes per doubling."""
-    words = docs.select(F.explode(F.split(F.lower(F.col("text")), r"[\x20\x09-\x0D]+")).alias("w"))
+    words = docs.select(F.explode(F.split(F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("w"))
     groups = words.groupBy(F.xxhash64("w").bitwiseAND(F.lit(GROUPS - 1)).alias("g")).agg(F.count("*").alias("n"))
     counts = groups.select("g", F.least(F.lit(511), F.log2("n") * 8).cast("int").alias("c")).toPandas()
     classes = np.zeros(GROUPS, int)
@@ -34,11 +42,14 @@ def word_classes(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<int>")
 
 
-def _line_keys(classes: Column) -> Column:
-    """Per line of ``text``, its distinct lower-cased words as numbers that ascend from rare to frequent."""
-    key = lambda h: F.shiftleft(F.get(classes, h.bitwiseAND(F.lit(GROUPS - 1)).cast("int")).cast("long"), 54).bitwiseOR(F.shiftrightunsigned(h, 10))
-    lines = F.split(F.lower(F.coalesce("text", F.lit(""))), "\n")
-    return F.transform(lines, lambda x: F.array_sort(F.array_distinct(F.transform(words_of(x), lambda w: key(F.xxhash64(w))))))
+def _word_keys(line: Column, classes: Column) -> Column:
+    """The distinct words of a spaced line as numbers that ascend from rare to frequent."""
+
+    def key(word: Column) -> Column:
+        group = F.xxhash64(word).bitwiseAND(F.lit(GROUPS - 1)).cast("int")
+        return F.shiftleft(F.get(classes, group).cast("long"), 54).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 10))
+
+    return F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split(line, " "), ""), key)))
 
 
 def _overlap_needed(n: Column, m: Column, percent: int) -> Column:
@@ -57,13 +68,12 @@ def _may_match(x: str, y: str, percent: int) -> Column:
 
 def _later_of_similar(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, classes: Column, percent: int) -> DataFrame:
     """Of every pair (a, b) of classes that are similar, the one that appears later, as ``set``."""
-    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "wanted")
-    by_doc = firsts.join(wanted, "set").groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "set")).alias("wanted"))
-    line = join_small(docs, by_doc, "doc_id").select(
-        "doc_id", F.explode(bind(_line_keys(classes), lambda keys: F.transform("wanted", lambda w: F.struct(w["set"].alias("set"), w["line_no"].alias("line_no"), F.get(keys, w["line_no"]).alias("keys"))))).alias("w")
-    )
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    by_doc = firsts.select("set", "doc_id", "line_no").join(wanted, "set").groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "set")).alias("wanted"))
+    texts = bind(F.split(_spaced(F.col("text")), "\n"), lambda x: F.transform("wanted", lambda w: F.struct(w["set"].alias("set"), w["line_no"].alias("line_no"), F.get(x, w["line_no"]).alias("line"))))
+    line = join_small(docs, by_doc, "doc_id").select("doc_id", F.explode(texts).alias("w")).select("w.set", F.struct("doc_id", "w.line_no").alias("place"), _word_keys(F.col("w.line"), classes).alias("keys"))
     # Rows that repeat an id may hold another text at that line.
-    lines = written(line.where(F.xxhash64("w.keys") == F.col("w.set")).select("w.set", F.struct("doc_id", "w.line_no").alias("place"), "w.keys").dropDuplicates(["set"]), "lines")
+    lines = written(line.where(F.xxhash64("keys") == F.col("set")).dropDuplicates(["set"]), "lines")
     left, right = (lines.select(F.col("set").alias(k), F.col("place").alias(f"place_{k}"), F.col("keys").alias(f"keys_{k}")) for k in "ab")
     both = F.size(F.array_intersect("keys_a", "keys_b"))
     similar = both * 100 >= (F.size("keys_a") + F.size("keys_b") - both) * percent
@@ -83,24 +93,26 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = word_classes(texts)
     keys = F.col("keys")
     prefix = F.size(keys) - F.ceil(F.size(keys) * percent / 100 - 1e-9).cast("int") + 1
-    parity = F.aggregate(keys, F.lit(0).cast("long"), lambda acc, k: acc.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), (k % 64).cast("int"))))
-    # The words that come first under three scrambled orders stand for the line before the join.
-    sampled = F.array(*[F.array_min(F.transform(keys, lambda k, s=s: F.xxhash64(k, F.lit(s)))) for s in range(3)])
+    parity = F.aggregate(keys, F.lit(0).cast("long"), lambda acc, k: acc.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), k.bitwiseAND(F.lit(63)).cast("int"))))
+    # The words of the smallest and the largest hash stand for the line before the join.
+    sampled = bind(F.transform(keys, lambda k: F.shiftleft(k, 10)), lambda h: F.array(F.array_min(h), F.array_max(h)))
+    split = texts.select("doc_id", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line")).where("trim(line) != ''")
     lines = written(
-        texts.select("doc_id", F.posexplode(_line_keys(classes)).alias("line_no", "keys")).where("size(keys) > 0")
+        split.select("doc_id", "line_no", _word_keys(F.col("line"), classes).alias("keys"))
         .select("doc_id", "line_no", F.xxhash64("keys").alias("set"), F.size("keys").alias("n"), parity.alias("parity"), F.slice("keys", 1, prefix).alias("prefix"), sampled.alias("sampled")),
         "lines",
     )
-    firsts = written(lines.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(lines.select("set", "doc_id", "line_no"), ["set", "doc_id"]).groupBy("set", "doc_id").agg(F.min("line_no").alias("line_no")), "firsts")
+    # One line, the earliest, stands for its class.
+    firsts = written(lines.groupBy("set").agg(F.min(F.struct("doc_id", "line_no", "n", "parity", "prefix", "sampled")).alias("first")).select("set", "first.*"), "firsts")
+    # Sets so small that one other word makes them too unlike match nothing.
+    single = firsts.where(F.col("n") * 100 >= (F.col("n") + 1) * percent)
 
-    marks = lines.select("set", "doc_id", "n", "parity", F.explode("sampled").alias("mark"))
-    heads = marks.groupBy("mark").agg(F.min_by("set", "doc_id").alias("set"), F.min_by("n", "doc_id").alias("n"), F.min_by("parity", "doc_id").alias("parity"), F.min("set").alias("low"), F.max("set").alias("high")).where("low != high")
+    marks = single.select("set", "doc_id", "n", "parity", F.explode("sampled").alias("mark"))
+    heads = marks.groupBy("mark").agg(F.min_by("set", "doc_id").alias("set"), F.min_by("n", "doc_id").alias("n"), F.min_by("parity", "doc_id").alias("parity"), F.count("*").alias("lines")).where("lines > 1")
     near = marks.alias("x").join(heads.alias("y"), (F.col("x.mark") == F.col("y.mark")) & (F.col("x.set") != F.col("y.set")) & _may_match("x", "y", percent))
     settled = written(_later_of_similar(written(near.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), "pairs"), firsts, texts, classes, percent), "settled")
 
-    # One line stands for its class.
-    single = lines.join(firsts, ["set", "doc_id", "line_no"], "left_semi").select("set", "n", "parity", "prefix")
-    flagged = join_small(single, settled.withColumn("settled", F.lit(True)), "set", "left").withColumn("open", F.col("settled").isNull())
+    flagged = join_small(single.select("set", "n", "parity", "prefix"), settled.withColumn("settled", F.lit(True)), "set", "left").withColumn("open", F.col("settled").isNull())
     rows = flagged.select("set", "n", "parity", "open", F.posexplode("prefix").alias("at", "word"))
     x, y = rows.alias("x"), rows.alias("y")
     # An open line may match any line; of two open ones the pair is made once.
