@@ -29,27 +29,28 @@ def _tail_area(angle: np.ndarray, df: np.ndarray) -> np.ndarray:
     return width / 2 * (np.exp(power[:, None] * log_ratio) @ _WEIGHTS)
 
 
-def correlation_p(r, n) -> np.ndarray:
-    """Two-sided p-values of correlations ``r`` over ``n`` pairs.
+def correlation_p(r, n):
+    """Two-sided p-values of correlations ``r`` over ``n`` pairs, one number for two numbers.
 
     With ``t = sqrt(df) * tan(x)`` Student's density becomes a power of
     ``cos(x)``, and the correlation is ``sin(x)``. NaN for fewer than three
     pairs or a missing correlation.
     """
+    shape = np.shape(r)
     r, n = np.atleast_1d(np.asarray(r, float)), np.atleast_1d(np.asarray(n, float))
     out = np.where(np.isnan(r) | ~(n >= 3), np.nan, 0.0)
     some = ~np.isnan(out) & (np.abs(r) < 1)
     angle, df = np.arcsin(np.abs(r[some])), n[some] - 2
     start = np.exp((df - 1) * 0.5 * np.log1p(-r[some] ** 2))
     out[some] = np.minimum(1.0, start * _tail_area(angle, df) / _tail_area(np.zeros_like(angle), df))
-    return out
+    return out.reshape(shape)[()]
 
 
 def t_two_sided_p(t: float, df: float) -> float:
     """Two-sided p-value of Student's t with ``df`` degrees of freedom."""
     if not df > 0:
         return float("nan")
-    return float(correlation_p(1.0 if np.isinf(t) else t / np.sqrt(df + t * t), df + 2)[0])
+    return float(correlation_p(1.0 if np.isinf(t) else t / np.sqrt(df + t * t), df + 2))
 
 
 @F.pandas_udf(T.DoubleType())
