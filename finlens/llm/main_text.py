@@ -26,6 +26,7 @@ from finlens.llm.text_spans import row_groups
 
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+(?<=/)>"
     r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>"
     r"|<[/!?a-z][^>]*+>",

@@ -39,3 +39,8 @@ def test_odd_markup_takes_linear_time():
     assert main_text("<p>" * 50_000 + "x", {}) == "x"
     assert main_text('<a href="never closed>' * 3000 + "<p>some words", {}).endswith("some words")
     assert main_text("a < b and <3 c", {}) == "a < b and <3 c"
+
+
+def test_self_closed_icon_takes_no_text_with_it():
+    icon = '<svg class="icon" title="a > b"/>'
+    assert main_text(f"<div>{icon}<p>Some wo{icon}rds</p><svg><text>no</text></svg><p>and more.</p>{icon}<p>End.</p></div>", {}) == "Some words and more. End."
