@@ -59,8 +59,12 @@ def minima(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def pack_low_bits(mins: np.ndarray) -> np.ndarray:
-    """The lowest BITS bits of the minima packed into 64-bit words, one row per set."""
-    low = (mins & np.uint32((1 << BITS) - 1)).astype(np.uint64)
+    """The lowest BITS bits of the scrambled minima packed into 64-bit words, one row per set.
+
+    Unscrambled, they would depend on the lowest bits of the smallest member
+    only, and small sets would agree by chance in many functions at once or in none.
+    """
+    low = mix(mins.astype(np.uint64)) & np.uint64((1 << BITS) - 1)
     per_word = 64 // BITS
     words = [
         np.bitwise_or.reduce(low[w : w + per_word] << (np.arange(len(low[w : w + per_word]), dtype=np.uint64) * np.uint64(BITS))[:, None])

@@ -76,6 +76,16 @@ def test_bit_counts_estimate_similarity(spark):
     assert abs(df.select(nd.estimated_similarity(F.col("a"), F.col("b"))).first()[0] - 900 / 1100) < 0.15
 
 
+@pytest.mark.parametrize("union", [5, 10, 20])
+def test_estimate_rejects_no_small_sets_at_the_limit(union):
+    rng, pairs, shared = np.random.default_rng(5), 20_000, union * 4 // 5
+    b = rng.integers(1, 1 << 63, (pairs, union), dtype=np.uint64)
+    packed = [nd.pack_low_bits(nd.minima(x.ravel(), np.arange(pairs + 1) * x.shape[1])) for x in (b[:, :shared], b)]
+    x = packed[0] ^ packed[1]
+    unequal = np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(nd._FIELDS)).sum(axis=1)
+    assert (unequal > nd.most_unequal_fields(80)).sum() == 0
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 300)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
