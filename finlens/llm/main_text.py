@@ -15,8 +15,10 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -79,11 +81,15 @@ class Page:
 
     def _left_out(self, named: dict[int, str]) -> list[bool]:
         """Per text, whether it stands in an element that is left out."""
+        articles = sorted(self.articles)
+        starts = [x for x, _ in articles]
+        last_end = list(accumulate((y for _, y in articles), max))  # of the articles up to this one
+        first_end = list(accumulate((y for _, y in reversed(articles)), min))[::-1]  # of this one and those after it
         edges = [0] * (len(self.texts) + 1)
         for a, b in self.close.items():
-            name = self.tags[a][0]
-            holds_article = any(a < x and y < b for x, y in self.articles[:3])
-            in_article = any(x < a and b < y for x, y in self.articles[:3])
+            name, before, after = self.tags[a][0], bisect_left(starts, a), bisect_right(starts, a)
+            holds_article = after < len(starts) and first_end[after] < b
+            in_article = before > 0 and last_end[before - 1] > b
             if not holds_article and (name in LEFT_OUT or name == "header" and not in_article or a in named and self._marked(named[a])):
                 edges[a + 1] += 1
                 edges[b + 1] -= 1

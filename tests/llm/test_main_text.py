@@ -44,3 +44,13 @@ def test_odd_markup_takes_linear_time():
 def test_self_closed_icon_takes_no_text_with_it():
     icon = '<svg class="icon" title="a > b"/>'
     assert main_text(f"<div>{icon}<p>Some wo{icon}rds</p><svg><text>no</text></svg><p>and more.</p>{icon}<p>End.</p></div>", {}) == "Some words and more. End."
+
+
+def test_story_after_many_teasers_keeps_its_header_and_wrapper():
+    teasers = "<article><a>Read on</a></article>" * 5
+    story = f"<article><header><h1>The title</h1><p>An introduction of some length.</p></header>{STORY}</article>"
+    said = f"The title An introduction of some length. {SAID}"
+    weights = {"a": -1.0}
+    assert main_text(f"{HEAD}{MENU}{teasers}{story}{REST}", weights) == said
+    assert main_text(f"{HEAD}{MENU}{teasers}<div class='widget'>{story}</div>{REST}", weights) == said
+    assert main_text("<article>" * 20_000 + "<p>deep words here</p>" + "</article>" * 20_000, {}) == "deep words here"
