@@ -17,7 +17,7 @@ import math
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -47,6 +47,14 @@ LEFT_OUT_NAMES = frozenset(
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related reply respond search share sharing sidebar social sponsor"
     " sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in one name, as in ``comment-list``; ``no-sidebar`` marks nothing.
+PLAIN_NAMES = frozenset("area bar block body box item items link links list posts section site slot".split())
+#: Elements that are never left out themselves.
+KEPT = frozenset("html body main article".split())
+#: Elements and names whose text can outgrow a short article.
+OFTEN_LONG = frozenset("comment comments consent contentinfo cookie cookies disqus footer notice reply respond".split())
+#: Elements whose words do not count as a page's running text.
+LINKS = frozenset("a nav select button".split())
 WORD, TAG = 1.0, -2.0  # scores of what the labelled pages never showed
 
 
@@ -72,37 +80,67 @@ class Page:
                 if part[4]:
                     named[k] = part[4]
         self.texts.append(source[at:])
-        self.articles = [(a, b) for a, b in self.close.items() if self.tags[a][0] in ("article", "main") and not self._marked(named.get(a, ""))]
+        self.words = [len(text.split()) for text in self.texts]
+        self.articles = [(a, b) for a, b in self.close.items() if (name := self.tags[a][0]) == "main" or name == "article" and not self._marks(named.get(a, ""))]
         self.skip = self._left_out(named)
 
     @staticmethod
-    def _marked(attributes: str) -> bool:
-        return any(LEFT_OUT_NAMES.intersection(re.split(r"[\s_-]+", "".join(m).lower())) for m in _NAMES.findall(attributes))
+    def _marks(attributes: str) -> set[str]:
+        """Words of LEFT_OUT_NAMES in those classes, ids and roles that say nothing else."""
+        found = set()
+        for m in _NAMES.findall(attributes):
+            for name in "".join(m).lower().split():
+                parts = {p for p in re.split(r"[\d_-]+", name) if p}
+                if parts <= LEFT_OUT_NAMES | PLAIN_NAMES:
+                    found |= parts & LEFT_OUT_NAMES
+        return found
+
+    def _depths(self, elements: Iterable[tuple[int, int]]) -> Iterator[int]:
+        """Per text, how many of the elements it stands in."""
+        edges = [0] * (len(self.texts) + 1)
+        for a, b in elements:
+            edges[a + 1] += 1
+            edges[b + 1] -= 1
+        return accumulate(edges[:-1])
 
     def _left_out(self, named: dict[int, str]) -> list[bool]:
-        """Per text, whether it stands in an element that is left out."""
-        articles = sorted(self.articles)
+        """Per text, whether it stands in an element that is left out.
+
+        An element stays if it holds most of the page's running text, or an
+        article that is no mere teaser beside the page's longest one.
+        """
+        linked = self._depths((a, b) for a, b in self.close.items() if self.tags[a][0] in LINKS)
+        upto = [0, *accumulate(0 if depth else n for n, depth in zip(self.words, linked))]
+        size = lambda a, b: upto[b + 1] - upto[a + 1]
+        longest = max((size(*x) for x in self.articles if self.tags[x[0]][0] == "article"), default=0)
+        articles = sorted((a, b) for a, b in self.close.items() if self.tags[a][0] in ("article", "main"))
         starts = [x for x, _ in articles]
         last_end = list(accumulate((y for _, y in articles), max))  # of the articles up to this one
-        first_end = list(accumulate((y for _, y in reversed(articles)), min))[::-1]  # of this one and those after it
-        edges = [0] * (len(self.texts) + 1)
-        for a, b in self.close.items():
-            name, before, after = self.tags[a][0], bisect_left(starts, a), bisect_right(starts, a)
-            holds_article = after < len(starts) and first_end[after] < b
+        stories = [(x, y) for x, y in sorted(self.articles) if self.tags[x][0] == "main" or size(x, y) * 2 >= longest]
+        story_starts = [x for x, _ in stories]
+        first_end = list(accumulate((y for _, y in reversed(stories)), min))[::-1]  # of this story and those after it
+
+        def leaves(a: int, b: int) -> bool:
+            name = self.tags[a][0]
+            if name in KEPT:
+                return False
+            marks = self._marks(named[a]) if a in named else set()
+            before = bisect_left(starts, a)
             in_article = before > 0 and last_end[before - 1] > b
-            if not holds_article and (name in LEFT_OUT or name == "header" and not in_article or a in named and self._marked(named[a])):
-                edges[a + 1] += 1
-                edges[b + 1] -= 1
-        out, depth = [], 0
-        for e in edges[:-1]:
-            depth += e
-            out.append(depth > 0)
-        return out
+            if not (marks or name in LEFT_OUT or name == "header" and not in_article):
+                return False
+            after = bisect_right(story_starts, a)
+            if after < len(stories) and first_end[after] < b:
+                return False
+            share = 0.9 if name in OFTEN_LONG or marks & OFTEN_LONG else 0.5
+            return size(a, b) <= share * upto[-1]
+
+        return [depth > 0 for depth in self._depths((a, b) for a, b in self.close.items() if leaves(a, b))]
 
     def features(self) -> Iterator[tuple[int, str, int]]:
         """(place, feature, how often) of the words and tags that are not left out."""
         around = [""]
-        for k, text in enumerate(self.texts):
+        for k in range(len(self.texts)):
             if k:
                 name, closes = self.tags[k - 1]
                 if name and name not in VOID:
@@ -113,8 +151,8 @@ class Page:
                             pass
                 if name and not self.skip[k]:
                     yield k, f"<{name}>", 1
-            if not self.skip[k] and (words := len(text.split())):
-                yield k, around[-1] if around else "", words
+            if not self.skip[k] and self.words[k]:
+                yield k, around[-1] if around else "", self.words[k]
 
     def region(self, weights: dict[str, float]) -> tuple[int, int] | None:
         """First and last text of the article, or None if no word scores above zero."""

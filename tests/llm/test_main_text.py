@@ -1,3 +1,5 @@
+import pytest
+
 from finlens.llm.main_text import extract_main_text, fit_weights, main_text
 
 # Invented pages.
@@ -54,3 +56,29 @@ def test_story_after_many_teasers_keeps_its_header_and_wrapper():
     assert main_text(f"{HEAD}{MENU}{teasers}{story}{REST}", weights) == said
     assert main_text(f"{HEAD}{MENU}{teasers}<div class='widget'>{story}</div>{REST}", weights) == said
     assert main_text("<article>" * 20_000 + "<p>deep words here</p>" + "</article>" * 20_000, {}) == "deep words here"
+
+
+@pytest.mark.parametrize(
+    "opening, closing",
+    [
+        ("<body class='right-sidebar'>", "</body>"),
+        ("<body class='widget'>", "</body>"),
+        ("<div class='layout no-sidebar'>", "</div>"),
+        ("<div class='sidebar'>", "</div>"),
+        ("<form action='/'>", "</form>"),
+        ("<main class='has-sidebar'>", "</main>"),
+        ("<article class='sponsored'>", "</article>"),
+    ],
+)
+def test_wrappers_that_look_like_something_to_leave_out(opening, closing):
+    page = f"{MENU}{opening}<div>{STORY}</div><div class='comment-list'><p>First!</p></div>{closing}<footer>Site</footer>"
+    assert main_text(page, {"a": -1.0}) == SAID
+
+
+def test_what_stands_beside_a_story_is_left_out_even_if_longer():
+    talk = "<p>I do not agree with any of this at all, says a reader.</p>" * 5
+    teasers = "<aside><article><p>Read on</p></article></aside>"
+    links = "<nav>" + "<a>News from all over</a>" * 50 + "</nav>"
+    for beside in (f"<div id='comments'>{talk}</div>", f"<div class='comments-area'><article class='comment-body'>{talk}</article></div>", teasers, links):
+        assert main_text(f"<body><div>{STORY}</div>{beside}</body>", {}) == SAID
+        assert main_text(f"<body><article>{STORY}</article>{beside}</body>", {}) == SAID
