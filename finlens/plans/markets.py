@@ -218,14 +218,19 @@ def aligned_close_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned_closes(merged_bars(spark, data_dir))
 
 
+def on_complete_dates(rows: DataFrame, value: str) -> DataFrame:
+    """The rows of dates on which no asset lacks ``value``."""
+    counts = rows.groupBy("date").agg(F.count(value).alias("_n"), F.count("*").alias("_all"))
+    # One row per trading day of a fixed span: a bounded broadcast.
+    return rows.join(F.broadcast(counts.where("_n = _all").select("date")), "date", "left_semi")
+
+
 def aligned_returns(m: DataFrame) -> DataFrame:
     """Simple returns on forward-filled closes, only on dates complete for all assets."""
     w = series_window("asset", "date")
     filled = F.last("close", ignorenulls=True).over(running(w))
     rets = spread_by(m, "asset").withColumn("_f", filled).withColumn("ret", div(F.col("_f"), F.lag("_f").over(w)) - F.lit(1.0))
-    per_date = Window.partitionBy("date")
-    complete = rets.withColumn("_ok", F.count("ret").over(per_date) == F.count("*").over(per_date))
-    return complete.where("_ok").select("date", "asset", "ret")
+    return on_complete_dates(rets, "ret").select("date", "asset", "ret")
 
 
 def aligned_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +239,7 @@ def aligned_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebased_prices(spark: SparkSession, data_dir: str, base: float = 100.0) -> DataFrame:
     m = aligned_close_matrix(spark, data_dir)
-    per_date = Window.partitionBy("date")
-    complete = m.withColumn("_ok", F.count("close").over(per_date) == F.count("*").over(per_date)).where("_ok")
+    complete = on_complete_dates(m, "close")
     first = Window.partitionBy("asset").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return complete.select(
         "date", "asset", (F.col("close") / F.first("close").over(first) * F.lit(base)).alias("rebased")

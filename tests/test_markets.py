@@ -1,3 +1,4 @@
+import re
 import datetime as dt
 
 import numpy as np
@@ -146,6 +147,12 @@ def test_rebase_starts_at_100(spark, sf001):
     assert all(abs(r.r - 100.0) < 1e-9 for r in first)
 
 
+@pytest.mark.parametrize("job", [M.aligned_daily_returns, M.rebased_prices])
+def test_no_task_needs_all_assets_of_a_date(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and not re.search(r"windowspecdefinition\(date#", plan)
+
+
 def test_histogram_bins_cover_all_values(spark, sf001):
     h = M.return_histogram(spark, sf001)
     per = h.groupBy("asset").agg(F.sum("count").alias("n"), F.count("*").alias("bins")).collect()
