@@ -1,9 +1,8 @@
-"""Exact path-dependent Shapley attributions for MLlib tree ensembles.
+"""Exact path-dependent Shapley attributions for boosted trees.
 
-MLlib exposes no attributions, so the fitted trees are read from the saved
-model's Parquet node table (a few thousand rows, bounded by the model, not
-by the data), packed into arrays and shipped with the task closure. Each
-task then explains its rows batch by batch with NumPy.
+The fitted trees (a few thousand nodes, bounded by the model, not by the data)
+are packed into arrays and shipped with the task closure. Each task then
+explains its rows batch by batch with NumPy.
 
 For a leaf with unique path features ``s`` (repeated features merged), let
 ``z_s`` be the share of training rows that follow the path's branch at that
@@ -24,13 +23,13 @@ from math import factorial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from finlens.operators.boosting import BoostedTrees
 
 
 @dataclass
 class PackedTree:
-    weight: float
     feat: np.ndarray  # (L, D) feature index per path slot, -1 for padding
     lo: np.ndarray  # (L, D) row follows the path when lo < x <= hi
     hi: np.ndarray
@@ -40,30 +39,19 @@ class PackedTree:
     shapley_w: np.ndarray  # (L, D) k!(d-1-k)!/d!
 
 
-def _pack_tree(nodes: pd.DataFrame, weight: float) -> PackedTree:
-    by_id = {int(r.id): r for r in nodes.itertuples(index=False)}
+def _pack_tree(feature: np.ndarray, threshold: np.ndarray, node_value: np.ndarray, cover: np.ndarray) -> PackedTree:
     leaves = []
 
-    def cover(n) -> float:
-        raw = getattr(n, "rawCount", None)
-        if raw is not None and not pd.isna(raw) and raw > 0:
-            return float(raw)
-        return float(n.impurityStats[0])
-
-    def walk(node_id: int, path: list):
-        n = by_id[node_id]
-        if n.leftChild < 0:
-            leaves.append((float(n.prediction), path))
+    def walk(node: int, path: list):
+        f = int(feature[node])
+        if f < 0:
+            leaves.append((float(node_value[node]), path))
             return
-        feat = int(n.split["featureIndex"])
-        thr = float(n.split["leftCategoriesOrThreshold"][0])
-        parent = cover(n)
-        left, right = by_id[int(n.leftChild)], by_id[int(n.rightChild)]
-        walk(int(n.leftChild), path + [(feat, -np.inf, thr, cover(left) / parent)])
-        walk(int(n.rightChild), path + [(feat, thr, np.inf, cover(right) / parent)])
-
-    root = min(by_id)
-    walk(root, [])
+        left, right = 2 * node + 1, 2 * node + 2
+        walk(left, path + [(f, -np.inf, threshold[node], cover[left] / cover[node])])
+        walk(right, path + [(f, threshold[node], np.inf, cover[right] / cover[node])])
+
+    walk(0, [])
     max_d = max(1, max(len({f for f, *_ in p}) for _, p in leaves))
     L = len(leaves)
     feat = np.full((L, max_d), -1, dtype=np.int64)
@@ -84,30 +72,22 @@ def _pack_tree(nodes: pd.DataFrame, weight: float) -> PackedTree:
         depth[li], value[li] = d, v
         for k in range(d):
             w[li, k] = factorial(k) * factorial(d - 1 - k) / factorial(d)
-    return PackedTree(weight, feat, lo, hi, z, depth, value, w)
+    return PackedTree(feat, lo, hi, z, depth, value, w)
 
 
-def load_ensemble(spark: SparkSession, model_path: str) -> tuple[list[PackedTree], int]:
-    """Read a saved MLlib tree ensemble (boosted or forest) into packed arrays."""
-    data = spark.read.parquet(f"{model_path}/data").select("treeID", "nodeData.*").toPandas()
-    meta = spark.read.parquet(f"{model_path}/treesMetadata")
-    # Columns are (tree id, tree metadata, tree weight); older writers name them _1.._3.
-    names = meta.columns
-    meta = meta.select(F.col(names[0]).alias("treeID"), F.col(names[-1]).alias("weights")).toPandas()
-    weights = dict(zip(meta.treeID.astype(int), meta.weights.astype(float)))
-    trees = [_pack_tree(g, weights[int(t)]) for t, g in data.groupby("treeID", sort=True)]
-    n_features = 1 + max(int(t.feat.max()) for t in trees)
-    return trees, n_features
+def pack_trees(model: BoostedTrees) -> list[PackedTree]:
+    """All trees of a model with their leaves' paths."""
+    return [_pack_tree(*tree) for tree in zip(model.feature, model.threshold, model.value, model.cover)]
 
 
 def base_value(trees: list[PackedTree]) -> float:
-    return float(sum(t.weight * np.sum(t.value * np.prod(t.z, axis=1)) for t in trees))
+    return float(sum(np.sum(t.value * np.prod(t.z, axis=1)) for t in trees))
 
 
-def explain(x: np.ndarray, trees: list[PackedTree], n_features: int) -> np.ndarray:
+def explain(x: np.ndarray, trees: list[PackedTree]) -> np.ndarray:
     """Attributions (R x F) of the ensemble margin for the rows of ``x`` (R x F)."""
     R = x.shape[0]
-    phi = np.zeros((R, max(n_features, x.shape[1])))
+    phi = np.zeros(x.shape)
     for t in trees:
         L, D = t.feat.shape
         real = t.feat >= 0
@@ -129,29 +109,14 @@ def explain(x: np.ndarray, trees: list[PackedTree], n_features: int) -> np.ndarr
             weighted = np.sum(poly * t.shapley_w[None, :, :], axis=2)  # (R, L)
             contrib[:, :, j] = np.where(real[None, :, j], t.value[None, :] * (o[:, :, j] - z[:, :, j]) * weighted, 0.0)
         flat_feat = np.where(real, t.feat, 0).reshape(-1)
-        np.add.at(phi.T, flat_feat, (t.weight * contrib.reshape(R, L * D)).T)
-    return phi[:, : x.shape[1]]
-
-
-def margin(x: np.ndarray, trees: list[PackedTree]) -> np.ndarray:
-    """Ensemble margin computed from the packed trees (for checks)."""
-    out = np.zeros(x.shape[0])
-    for t in trees:
-        real = t.feat >= 0
-        xv = x[:, np.where(real, t.feat, 0)]
-        inside = ((xv > t.lo) & (xv <= t.hi)) | ~real
-        reach = inside.all(axis=2)
-        out += t.weight * (reach * t.value[None, :]).sum(axis=1)
-    return out
-
+        np.add.at(phi.T, flat_feat, contrib.reshape(R, L * D).T)
+    return phi
 
-def attribution_rows(df: DataFrame, id_col: str, features: list[str], trees: list[PackedTree], n_features: int, scale: float = 1.0) -> DataFrame:
-    """Long table (id, feature, shap, base_value) for every row of ``df``.
 
-    ``scale`` converts the margin to the reported output (2 for the log-odds
-    of MLlib's boosted classifier, whose probability is 1/(1+exp(-2m))).
-    """
-    base = base_value(trees) * scale
+def attribution_rows(df: DataFrame, id_col: str, features: list[str], model: BoostedTrees) -> DataFrame:
+    """Long table (id, feature, shap, base_value) for every row of ``df``; a row's values add up to its log-odds."""
+    trees = pack_trees(model)
+    base = model.start + base_value(trees)
 
     def run(batches):
         for pdf in batches:
@@ -159,7 +124,7 @@ def attribution_rows(df: DataFrame, id_col: str, features: list[str], trees: lis
                 continue
             x = pdf[features].to_numpy(dtype="float64")
             x = np.nan_to_num(x, nan=0.0)
-            phi = explain(x, trees, n_features) * scale
+            phi = explain(x, trees)
             ids = np.repeat(pdf[id_col].to_numpy(), len(features))
             yield pd.DataFrame(
                 {
