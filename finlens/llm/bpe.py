@@ -16,14 +16,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlens.llm.pieces import PieceCache, piece_runs, row_ids
+from finlens.llm.pieces import PieceCache, _spread, piece_runs, row_ids
 from finlens.llm.text_spans import flat_bytes, row_groups
+from finlens.session import ship_package
 
 #: How byte-level BPE vocabularies of this kind split text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -47,12 +47,15 @@ class BytePairCodec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         special_ids = set(self.special.values())
         size = max([*vocabulary.values(), *special_ids]) + 1
-        self.token_bytes = [b""] * size
+        token_bytes = [b""] * size
         for token, i in vocabulary.items():
             if i not in special_ids:
-                self.token_bytes[i] = bytes(letters[c] for c in token)
+                token_bytes[i] = bytes(letters[c] for c in token)
         for token, i in self.special.items():
-            self.token_bytes[i] = token.encode()
+            token_bytes[i] = token.encode()
+        self.lengths = np.array([len(b) for b in token_bytes], np.int64)
+        self.begins = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(token_bytes), np.uint8)
         self.byte_ids = np.array([vocabulary[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])], np.int64)
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         keys = np.array([(vocabulary[a] << 32) | vocabulary[b] for a, b in merges], np.int64)
@@ -62,7 +65,6 @@ class BytePairCodec:
         self.split = regex.compile(SPLIT)
         self.special_split = regex.compile("(" + "|".join(regex.escape(s) for s in sorted(self.special, key=len, reverse=True)) + ")") if self.special else None
         self.cache = PieceCache(self.encode_pieces)
-        self.lengths = np.array([len(b) for b in self.token_bytes], np.int64)
 
     def _find_pairs(self, symbols: np.ndarray, word: np.ndarray, pair: np.ndarray, here: np.ndarray) -> None:
         """Look up the pairs that begin at ``here``; only these can have changed."""
@@ -138,10 +140,19 @@ class BytePairCodec:
         ids, counts = self.cache.lookup(data, starts, ends)
         return ids, row_ids(ids, counts, starts, offsets)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of a sequence of ids; bytes that are no valid UTF-8 become U+FFFD."""
-        table = self.token_bytes
-        return b"".join([table[i] for i in ids.tolist()]).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray, first: np.ndarray) -> pa.Array:
+        """The texts that rows of ids stand for, given each row's first id (with the total last).
+
+        Bytes that are no valid UTF-8 become U+FFFD.
+        """
+        sizes = self.lengths[ids]
+        data = self.bytes[_spread(self.begins[ids], sizes)]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[first]
+        raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        try:
+            return raw.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([row.decode("utf-8", "replace") for row in raw.to_pylist()])
 
 
 @functools.lru_cache(maxsize=2)
@@ -152,28 +163,32 @@ def codec(path: str) -> BytePairCodec:
 
 def shared_file(df: DataFrame, path: str) -> str:
     """Ship a vocabulary file to all executors; returns the name to open it by with SparkFiles."""
+    ship_package(df.sparkSession)
     df.sparkSession.sparkContext.addFile(path)
     return os.path.basename(path)
 
 
-def bpe_encode(docs: DataFrame, vocabulary: str, text_col: str = "text", out_col: str = "token_ids") -> DataFrame:
+def bpe_encode(docs: DataFrame, vocabulary: str, text_col: str = "text", out_col: str = "token_ids", decoded_col: str | None = None) -> DataFrame:
     """Add each whole text's token ids as ``out_col`` (array of int), replacing a column of that name.
 
     Null and empty texts get an empty array. Special tokens written out in a
-    text get their own ids, and none are added. All other columns and rows
-    stay as they are.
+    text get their own ids, and none are added. With ``decoded_col`` the text
+    decoded from the ids is added too, in the same pass. All other columns and
+    rows stay as they are.
     """
     name = shared_file(docs, vocabulary)
-    keep = [c for c in docs.columns if c.lower() != out_col.lower()]
+    made = [out_col] + ([decoded_col] if decoded_col else [])
+    keep = [c for c in docs.columns if c.lower() not in [m.lower() for m in made]]
     rows = docs.select(*keep)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + f", `{out_col}` array<int>"
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + f", `{out_col}` array<int>" + (f", `{decoded_col}` string" if decoded_col else "")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(SparkFiles.get(name))
         for batch in row_groups(batches, text_col):
             ids, first = bpe.encode(batch.column(text_col))
             lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*keep, out_col])
+            texts = [bpe.decode(ids, first)] if decoded_col else []
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists, *texts], names=[*keep, *made])
 
     return rows.mapInArrow(run, schema)
 
@@ -189,6 +204,6 @@ def bpe_decode(tokens: DataFrame, vocabulary: str, ids_col: str = "token_ids", o
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = codec(SparkFiles.get(name))
         for ids in batches:
-            yield ids.map(lambda x: None if x is None else bpe.decode(np.asarray(x)))
+            yield ids.map(lambda x: None if x is None else bpe.decode(np.asarray(x, np.int64), np.array([0, len(x)]))[0].as_py())
 
     return tokens.withColumn(out_col, decode(F.col(ids_col)))

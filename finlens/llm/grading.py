@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlens.llm.text_spans import flat_bytes, hash_runs, row_groups, word_runs
+from finlens.session import ship_package
 
 BUCKET_BITS = 16
 _ROWS = 64  # rows a training step looks at
@@ -126,6 +127,7 @@ def grade_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
 
     Null and empty texts count as a text of score 0.
     """
+    ship_package(docs.sparkSession)
     broadcast = docs.sparkSession.sparkContext.broadcast(model)
     keep = [c for c in docs.columns if c.lower() not in ("expected_grade", "reach")]
     rows = docs.select(*keep)

@@ -48,10 +48,11 @@ class PieceCache:
 
     ``encode`` maps a list of distinct pieces (bytes) to their ids, as one
     flat array and its offsets. The cache starts anew when it holds ``most``
-    pieces, which bounds its memory and changes no result.
+    pieces or four times as many ids, which bounds its memory and changes no
+    result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 2_000_000):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], most: int = 1_000_000):
         self.encode, self.most = encode, most
         self._clear()
 
@@ -62,7 +63,7 @@ class PieceCache:
     def lookup(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in order, and how many each piece has."""
         codes, distinct = pd.factorize(hash_runs(data, starts, ends))
-        if len(self.keys) + len(distinct) > self.most:
+        if len(self.keys) + len(distinct) > self.most or len(self.ids) > 4 * self.most:
             self._clear()
         at = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))
         new = np.flatnonzero(self.keys[at] != distinct) if len(self.keys) else np.arange(len(distinct))

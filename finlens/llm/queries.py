@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlens.llm.bpe import bpe_decode, bpe_encode
+from finlens.llm.bpe import bpe_encode
 from finlens.llm.fingerprints import as_text, half_replaced, likeness, sketch
 from finlens.llm.grading import fit_quality, grade_documents
 from finlens.llm.line_dedup import drop_repeated_lines
@@ -36,8 +36,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the byte-level vocabulary, decode it again, and return digests of ids and text."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokens = bpe_encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return bpe_decode(tokens, vocabulary).select(
+    return bpe_encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary, decoded_col="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -7,6 +7,7 @@ task never loops over single words in Python.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 #: Rows are worked on in groups of about this many bytes.
 GROUP_BYTES = 4 << 20
 _WINDOW = 1 << 20
+#: Longer runs are hashed one by one: sums of powers modulo 2**64 can be equal for long runs of a regular pattern.
+_LONG = 64
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -90,6 +93,8 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
         first = starts[i:j] - low
         out[i:j] = mix((sums[ends[i:j] - low] - sums[first]) * down[first])
         i = j
+    for k in np.flatnonzero(ends - starts > _LONG).tolist():
+        out[k] = int.from_bytes(hashlib.blake2b(data[starts[k] : ends[k]].tobytes(), digest_size=8).digest(), "little")
     return out
 
 

@@ -27,6 +27,8 @@ from finlens.llm.text_spans import LOWER, flat_bytes, row_groups
 
 #: A block closes once it holds this many token ids.
 BLOCK_IDS = 1 << 19
+#: Documents are ordered in parts of at most about this many token ids each.
+PART_IDS = 1 << 28
 
 
 class WordTokenizer:
@@ -178,7 +180,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         table[r.token] = r.n
     lengths = code_lengths(table)
     spark.createDataFrame([(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)], "token long, length int").coalesce(1).write.parquet(f"{path}/codebook")
-    parts = min(4096, 8 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), int(table.sum()) // PART_IDS)
     bounds = tokens.select(F.percentile_approx("id", [k / parts for k in range(1, parts)], 10 * parts)).first()[0]
     (
         tokens.mapInArrow(_coded(lengths, np.unique(np.array(bounds or [], np.int64))), "id long, part int, n long, steps array<long>, bits binary")
@@ -194,7 +196,7 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     for r in book:
         lengths[r.token] = r.length
     blocks = spark.read.schema(_BLOCK_DDL).parquet(f"{path}/blocks")
-    # At most 4096 parts.
+    # One row per part.
     ahead = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     totals = blocks.groupBy("part").agg(F.sum("n").alias("n")).select("part", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("ahead"))
     placed = blocks.join(F.broadcast(totals), "part").withColumn("before", F.col("before") + F.col("ahead")).select("before", "ids", "counts", "steps", "bits")

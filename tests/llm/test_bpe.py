@@ -3,6 +3,7 @@ import os
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from finlens.llm.bpe import BytePairCodec, bpe_decode, bpe_encode
@@ -25,9 +26,23 @@ def check(codec, texts):
     tokenizer = Tokenizer.from_file(FILE)
     for i, text in enumerate(texts):
         want = tokenizer.encode(text or "", add_special_tokens=False).ids
-        got = own[first[i] : first[i + 1]]
-        assert got.tolist() == want, repr(text)
-        assert codec.decode(got) == tokenizer.decode(want, skip_special_tokens=False), repr(text)
+        assert own[first[i] : first[i + 1]].tolist() == want, repr(text)
+    for i, text in enumerate(codec.decode(own, first).to_pylist()):
+        assert text == tokenizer.decode(own[first[i] : first[i + 1]].tolist(), skip_special_tokens=False), repr(texts[i])
+
+
+def test_long_regular_words_keep_their_own_ids(codec):
+    word = "a"
+    while len(word) < 2048:  # each step appends the word with its two letters swapped
+        word += word.translate(str.maketrans("ab", "ba"))
+    check(codec, [word, word.translate(str.maketrans("ab", "ba"))])
+
+
+def test_broken_characters_are_replaced(codec):
+    ids, first = codec.encode(pa.array(["世界", "fine"]))
+    cut = np.concatenate([ids[:1], ids[first[1] :]])
+    want = Tokenizer.from_file(FILE).decode(ids[:1].tolist(), skip_special_tokens=False)
+    assert codec.decode(cut, np.array([0, 1, len(cut)])).to_pylist() == [want, "fine"]
 
 
 def test_ids_and_texts_match_the_tokenizers_library(codec):
@@ -47,3 +62,5 @@ def test_columns_rows_and_round_trip(spark):
     assert len(out) == len(rows) and out[0].asDict().keys() == {"doc_id", "text", "token_ids", "decoded"}
     assert all(r.decoded == (r.text or "") for r in out)
     assert bpe_encode(docs.limit(0), FILE).count() == 0
+    both = bpe_encode(docs.withColumn("decoded", F.lit(1)), FILE, decoded_col="decoded").collect()
+    assert [r.decoded for r in both] == [r.decoded for r in out] and [r.token_ids for r in both] == [r.token_ids for r in out]
