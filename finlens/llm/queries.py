@@ -112,7 +112,7 @@ def fingerprint_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = half_replaced(read_table(spark, data_dir, "documents"))
     sketched = pairs.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        sketch(F.col("text")).alias("own"), sketch(F.col("edited")).alias("other"), F.coalesce("next_sketch", F.array().cast("array<long>")).alias("next"),
+        F.col("sketch").alias("own"), sketch(F.col("edited")).alias("other"), F.col("next_sketch").alias("next"),
     )
     return sketched.select(
         "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("other")).alias("edited_fingerprint"),

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from finlens.llm.fingerprints import half_replaced, likeness, merged, next_ids, sketch
+from finlens.llm.fingerprints import half_replaced, likeness, id_ranges, merged, sketch
 from finlens.llm.quality_rules import apply_rules, default_rules, order_rules, text_measures
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -42,13 +42,34 @@ def test_cascade_keeps_the_same_rows_in_any_order(spark):
     assert order_rules(docs.limit(0), rules) and apply_rules(docs.limit(0), rules, order).count() == 0
 
 
-def test_edited_copies_and_next_ids(spark):
+def test_ranges_of_ids_are_ordered_and_know_what_follows(spark):
+    ids = sorted(random.Random(4).sample(range(-(10**6), 10**6), 3000))
+    frame = spark.createDataFrame([(i,) for i in ids], "doc_id long")
+    part, following = id_ranges(frame, 40)
+    placed = [r.part for r in frame.select("doc_id", part.alias("part")).orderBy("doc_id").collect()]
+    assert placed == sorted(placed) and len(set(placed)) > 30 and max(map(placed.count, set(placed))) < 300
+    firsts = [ids[placed.index(k)] for k in sorted(set(placed))]
+    assert following == list(zip(sorted(set(placed)), firsts[1:] + firsts[:1]))
+
+
+def test_edited_copies_at_scale_match_plain_python(spark):
+    rng = random.Random(6)
+    rows = {i: "".join(rng.choice("abé世 ") for _ in range(rng.randrange(30))) for i in rng.sample(range(10**9), 2000)}
+    ids, want = sorted(rows), {}
+    for i, after in zip(ids, ids[1:] + ids[:1]):
+        half = len(rows[i]) // 2
+        want[i] = rows[i][: len(rows[i]) - half] + rows[after][:half]
+    assert {r.doc_id: r.edited for r in half_replaced(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()} == want
+
+
+def test_edited_copies(spark):
     rows = [(5, "abcdefg"), (2, "éé"), (9, None), (7, "12345678901"), (11, "x"), (None, "lost")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    assert {r.doc_id: r.next_id for r in next_ids(docs).collect()} == {2: 5, 5: 7, 7: 9, 9: 11, 11: 2}
     got = {r.doc_id: r.edited for r in half_replaced(docs).collect()}
     assert got == {2: "éa", 5: "abcd123", 7: "123456", 9: "", 11: "x", None: "lo"}
     assert half_replaced(docs.limit(0)).count() == 0
+    repeated = half_replaced(docs.union(docs)).collect()
+    assert len(repeated) == 12 and {(r.doc_id, r.edited) for r in repeated} == set(got.items())
 
 
 def test_sketches_estimate_containment_and_merge(spark):
@@ -57,7 +78,7 @@ def test_sketches_estimate_containment_and_merge(spark):
     rows = [(" ".join(words), " ".join(words[3000:6000]), " ".join(words[:12_000]), " ".join(words[11_996:]))]
     df = spark.createDataFrame(rows, "whole string, part string, a string, b string").select(*[sketch(F.col(c)).alias(c) for c in ("whole", "part", "a", "b")])
     r = df.select(likeness(F.col("whole"), F.col("part")).alias("part"), (merged(F.col("a"), F.col("b")) == F.col("whole")).alias("same"), F.size("whole").alias("n"), likeness(F.col("a"), F.col("b")).alias("apart")).first()
-    assert r.part == 1 and r.same and r.apart == 0 and r.n == pytest.approx(2500, rel=0.1)
+    assert r.part == 1 and r.same and r.apart == 0 and r.n == pytest.approx(5000, rel=0.1)
 
 
 def test_sketches_of_short_texts(spark):
