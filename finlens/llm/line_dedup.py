@@ -7,49 +7,135 @@ a parity bitmap of the words then rule out most pairs without losing any, and
 the rest are compared word by word.
 
 Lines with equal word sets form one class, and classes that resemble the
-earliest line sharing one of their sampled words are settled before the join,
+first class sharing one of their sampled words are settled before the join,
 so a passage with very many variants makes few pairs.
+
+Words are hashed to 64 bits, for whole columns of texts at once. Texts are read
+again wherever lines are compared, and never shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finlens.llm.expressions import bind, positions
-from finlens.llm.tables import join_small, written
+from finlens.llm.expressions import bind, free_name, positions
+from finlens.llm.tables import written
+from finlens.llm.text_spans import flat_bytes, hash_runs, mix, row_groups, word_runs
+from finlens.session import ship_package
 
 #: Word frequencies are counted in this many hashed groups, whatever the size of the vocabulary.
-GROUPS = 1 << 16
-
-
-def _spaced(text: Column) -> Column:
-    """The lower-cased text with a plain space for every other ASCII white space but line feeds."""
-    text = F.lower(text)
-    for gap in "\t\x0b\f\r":
-        text = F.replace(text, F.lit(gap), F.lit(" "))
-    return text
-
-
-def word_classes(docs: DataFrame) -> Column:
-    """How frequent each group of words is, as a constant array; eight classes per doubling."""
-    words = docs.select(F.explode(F.split(F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("w"))
-    groups = words.groupBy(F.xxhash64("w").bitwiseAND(F.lit(GROUPS - 1)).alias("g")).agg(F.count("*").alias("n"))
-    counts = groups.select("g", F.least(F.lit(511), F.log2("n") * 8).cast("int").alias("c")).toPandas()
-    classes = np.zeros(GROUPS, int)
-    classes[counts.g.to_numpy(int)] = counts.c
-    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<int>")
-
-
-def _word_keys(line: Column, classes: Column) -> Column:
-    """The distinct words of a spaced line as numbers that ascend from rare to frequent."""
-
-    def key(word: Column) -> Column:
-        group = F.xxhash64(word).bitwiseAND(F.lit(GROUPS - 1)).cast("int")
-        return F.shiftleft(F.get(classes, group).cast("long"), 54).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 10))
-
-    return F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split(line, " "), ""), key)))
+GROUPS = 1 << 22
+#: Bits of the map that tells which classes are to be compared; more classes make it less selective, not wrong.
+MAP_BITS = 1 << 26
+_PARITY = np.uint64(63)
+
+
+class Lines:
+    """The lines with words of a column of texts, each with its distinct word hashes from rare to frequent."""
+
+    def __init__(self, texts: pa.Array, classes: np.ndarray | None = None):
+        data, offsets = flat_bytes(pc.utf8_lower(texts))
+        starts, ends, first = word_runs(data, offsets)
+        words = hash_runs(data, starts, ends)
+        self.all_words = words
+        breaks = np.concatenate([[0], np.cumsum(data == ord("\n"))])
+        row = np.repeat(np.arange(len(texts)), np.diff(first))
+        number = breaks[starts] - breaks[offsets[row]]
+        # Words come in text order, so a line begins wherever row or line number changes.
+        line = np.cumsum((np.diff(row, prepend=-1) != 0) | (np.diff(number, prepend=-1) != 0)) - 1 if len(words) else row
+        rank = words if classes is None else (classes[(words & np.uint64(GROUPS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (words >> np.uint64(8))
+        order = np.lexsort((words, rank, line)) if classes is not None else np.lexsort((words, line))
+        sorted_words, sorted_line = words[order], line[order]
+        kept = np.ones(len(words), dtype=bool)
+        kept[1:] = (sorted_words[1:] != sorted_words[:-1]) | (sorted_line[1:] != sorted_line[:-1])
+        self.words, self.line = sorted_words[kept], sorted_line[kept]
+        total = int(line[-1]) + 1 if len(line) else 0
+        self.first = np.searchsorted(self.line, np.arange(total + 1))
+        begins = np.searchsorted(line, np.arange(total))
+        self.row, self.number = row[begins], number[begins].astype(np.int32)
+        self.sets = mix(np.add.reduceat(mix(self.words), self.first[:-1])) if total else words[:0]
+
+    def lists(self, keep: np.ndarray, values: np.ndarray, lines: np.ndarray) -> pa.Array:
+        """The kept places of ``values`` (one per distinct word) as one list for each of ``lines``, which ascend."""
+        held = np.bincount(self.line[keep], minlength=len(self.first) - 1)[lines]
+        keep = keep & np.isin(np.arange(len(self.first) - 1), lines)[self.line]
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(held)]).astype(np.int32)), pa.array(values[keep].view(np.int64)))
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, lines, sets) of every document, then the task's word counts as (g, n)."""
+    counts = np.zeros(GROUPS, np.int64)
+    names = ["doc_id", "lines", "sets", "g", "n"]
+    for batch in row_groups(batches):
+        found, rows = Lines(batch.column("text")), batch.num_rows
+        counts += np.bincount((found.all_words & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+        begin = pa.array(np.searchsorted(found.row, np.arange(rows + 1)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(begin, pa.array(v)) for v in (found.number, found.sets.view(np.int64))]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists, pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.int64())], names=names)
+    g = np.flatnonzero(counts)
+    none = [pa.nulls(len(g), t) for t in (pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()))]
+    yield pa.RecordBatch.from_arrays([*none, pa.array(g.astype(np.int32)), pa.array(counts[g])], names=names)
+
+
+def _prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
+    """So many of its rarest words a line has to share one of, with any line similar enough."""
+    return n - (n * percent + 99) // 100 + 1
+
+
+def _details(classes, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_groups(batches):
+            found = Lines(batch.column("text"), classes.value)
+            if not len(found.sets):
+                continue
+            # Of a batch's equal lines, the earliest of the smallest id is enough.
+            ids = batch.column("doc_id").to_numpy()[found.row]
+            order = np.lexsort((found.number, ids, found.sets))
+            lines = np.sort(order[np.diff(found.sets[order], prepend=~found.sets[order[:1]]) != 0])
+            n = np.diff(found.first)
+            # Sets so small that one other word makes them too unlike match nothing.
+            limit = np.where(n * 100 >= (n + 1) * percent, _prefix_length(n, percent), 0)
+            at = np.arange(len(found.words)) - found.first[found.line]
+            # A word that occurs once in the corpus is shared with no line; 0 holds its place.
+            single = classes.value[(found.words & np.uint64(GROUPS - 1)).astype(np.int64)] == 0
+            prefix = found.lists(at < limit[found.line], np.where(single, np.uint64(0), found.words), lines)
+            parity = np.bitwise_xor.reduceat(np.uint64(1) << (found.words & _PARITY), found.first[:-1])
+            scrambled = mix(found.words)
+            marks = [np.minimum.reduceat(scrambled, found.first[:-1]), np.maximum.reduceat(scrambled, found.first[:-1])]
+            columns = [found.sets, ids, found.number, n.astype(np.int32), parity, *marks]
+            columns = [pa.array((c.view(np.int64) if c.dtype == np.uint64 else c)[lines]) for c in columns]
+            yield pa.RecordBatch.from_arrays([*columns, prefix], names=["set", "doc_id", "line_no", "n", "parity", "low", "high", "prefix"])
+
+    return run
+
+
+def _wanted_words(wanted):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_groups(batches):
+            found = Lines(batch.column("text"))
+            place = (found.sets & np.uint64(MAP_BITS - 1)).astype(np.int64)
+            lines = np.flatnonzero((wanted.value[place >> 3] >> (place & 7)) & 1)
+            words = found.lists(np.ones(len(found.words), bool), found.words, lines)
+            ids = pa.array(batch.column("doc_id").to_numpy()[found.row[lines]])
+            yield pa.RecordBatch.from_arrays([pa.array(found.sets[lines].view(np.int64)), ids, pa.array(found.number[lines]), words], names=["set", "doc_id", "line_no", "words"])
+
+    return run
+
+
+def _map_of(sets: DataFrame) -> np.ndarray:
+    """A bit for each hashed ``set``; at most MAP_BITS / 64 numbers reach the driver."""
+    place = F.col("set").bitwiseAND(F.lit(MAP_BITS - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    found = sets.groupBy(F.shiftright(place, 6).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    out = np.zeros(MAP_BITS // 64, np.int64)
+    out[found["at"].to_numpy(np.int64)] = found["bits"]
+    return out.view(np.uint8)
 
 
 def _overlap_needed(n: Column, m: Column, percent: int) -> Column:
@@ -66,17 +152,14 @@ def _may_match(x: str, y: str, percent: int) -> Column:
     return (most >= need) & (unequal <= n + m - 2 * need)
 
 
-def _later_of_similar(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, classes: Column, percent: int) -> DataFrame:
+def _later_of_similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Of every pair (a, b) of classes that are similar, the one that appears later, as ``set``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    by_doc = firsts.select("set", "doc_id", "line_no").join(wanted, "set").groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "set")).alias("wanted"))
-    texts = bind(F.split(_spaced(F.col("text")), "\n"), lambda x: F.transform("wanted", lambda w: F.struct(w["set"].alias("set"), w["line_no"].alias("line_no"), F.get(x, w["line_no"]).alias("line"))))
-    line = join_small(docs, by_doc, "doc_id").select("doc_id", F.explode(texts).alias("w")).select("w.set", F.struct("doc_id", "w.line_no").alias("place"), _word_keys(F.col("w.line"), classes).alias("keys"))
-    # Rows that repeat an id may hold another text at that line.
-    lines = written(line.where(F.xxhash64("keys") == F.col("set")).dropDuplicates(["set"]), "lines")
-    left, right = (lines.select(F.col("set").alias(k), F.col("place").alias(f"place_{k}"), F.col("keys").alias(f"keys_{k}")) for k in "ab")
-    both = F.size(F.array_intersect("keys_a", "keys_b"))
-    similar = both * 100 >= (F.size("keys_a") + F.size("keys_b") - both) * percent
+    wanted = texts.sparkSession.sparkContext.broadcast(_map_of(pairs.select(F.explode(F.array("a", "b")).alias("set"))))
+    found = texts.mapInArrow(_wanted_words(wanted), "set long, doc_id long, line_no int, words array<long>")
+    lines = written(found.groupBy("set").agg(F.min(F.struct("doc_id", "line_no", "words")).alias("first")), "lines")
+    left, right = (lines.select(F.col("set").alias(k), F.struct("first.doc_id", "first.line_no").alias(f"place_{k}"), F.col("first.words").alias(f"words_{k}")) for k in "ab")
+    both = F.size(F.array_intersect("words_a", "words_b"))
+    similar = both * 100 >= (F.size("words_a") + F.size("words_b") - both) * percent
     return pairs.join(left, "a").join(right, "b").where(similar).select(F.when(F.col("place_a") < F.col("place_b"), F.col("b")).otherwise(F.col("a")).alias("set")).distinct()
 
 
@@ -89,42 +172,38 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Lines without words never match. Rows without an id are left out, and
     rows that repeat an id count as one document.
     """
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
-    classes = word_classes(texts)
-    keys = F.col("keys")
-    prefix = F.size(keys) - F.ceil(F.size(keys) * percent / 100 - 1e-9).cast("int") + 1
-    parity = F.aggregate(keys, F.lit(0).cast("long"), lambda acc, k: acc.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), k.bitwiseAND(F.lit(63)).cast("int"))))
-    # The words of the smallest and the largest hash stand for the line before the join.
-    sampled = bind(F.transform(keys, lambda k: F.shiftleft(k, 10)), lambda h: F.array(F.array_min(h), F.array_max(h)))
-    split = texts.select("doc_id", F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "line")).where("trim(line) != ''")
-    lines = written(
-        split.select("doc_id", "line_no", _word_keys(F.col("line"), classes).alias("keys"))
-        .select("doc_id", "line_no", F.xxhash64("keys").alias("set"), F.size("keys").alias("n"), parity.alias("parity"), F.slice("keys", 1, prefix).alias("prefix"), sampled.alias("sampled")),
-        "lines",
-    )
+    spark = docs.sparkSession
+    ship_package(spark)
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    scan = written(texts.mapInArrow(_scan, "doc_id long, lines array<int>, sets array<long>, g int, n long"), "line_sets")
+    # Eight classes per doubling of the count; words that occur once have class 0. At most GROUPS rows.
+    counts = scan.where("g is not null").groupBy("g").agg(F.sum("n").alias("n")).select("g", F.least(F.lit(255), F.log2("n") * 8).cast("int").alias("c")).toPandas()
+    classes = np.zeros(GROUPS, np.uint8)
+    classes[counts.g.to_numpy(np.int64)] = counts.c
+    shape = "set long, doc_id long, line_no int, n int, parity long, low long, high long, prefix array<long>"
+    details = texts.mapInArrow(_details(spark.sparkContext.broadcast(classes), percent), shape)
     # One line, the earliest, stands for its class.
-    firsts = written(lines.groupBy("set").agg(F.min(F.struct("doc_id", "line_no", "n", "parity", "prefix", "sampled")).alias("first")).select("set", "first.*"), "firsts")
-    # Sets so small that one other word makes them too unlike match nothing.
-    single = firsts.where(F.col("n") * 100 >= (F.col("n") + 1) * percent)
+    firsts = written(details.groupBy("set").agg(F.min(F.struct("doc_id", "line_no", "n", "parity", "low", "high", "prefix")).alias("first")).select("set", "first.*"), "firsts")
+    single = firsts.where(F.size("prefix") > 0)
 
-    marks = single.select("set", "doc_id", "n", "parity", F.explode("sampled").alias("mark"))
-    heads = marks.groupBy("mark").agg(F.min_by("set", "doc_id").alias("set"), F.min_by("n", "doc_id").alias("n"), F.min_by("parity", "doc_id").alias("parity"), F.count("*").alias("lines")).where("lines > 1")
+    marks = single.select("set", "n", "parity", F.explode(F.array("low", "high")).alias("mark"))
+    heads = marks.groupBy("mark").agg(F.min("set").alias("set"), F.min_by("n", "set").alias("n"), F.min_by("parity", "set").alias("parity"), F.count("*").alias("lines")).where("lines > 1")
     near = marks.alias("x").join(heads.alias("y"), (F.col("x.mark") == F.col("y.mark")) & (F.col("x.set") != F.col("y.set")) & _may_match("x", "y", percent))
-    settled = written(_later_of_similar(written(near.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), "pairs"), firsts, texts, classes, percent), "settled")
+    settled = written(_later_of_similar(written(near.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), "pairs"), texts, percent), "settled")
 
-    flagged = join_small(single.select("set", "n", "parity", "prefix"), settled.withColumn("settled", F.lit(True)), "set", "left").withColumn("open", F.col("settled").isNull())
-    rows = flagged.select("set", "n", "parity", "open", F.posexplode("prefix").alias("at", "word"))
+    flagged = single.join(settled.withColumn("settled", F.lit(True)), "set", "left").withColumn("open", F.col("settled").isNull())
+    rows = flagged.select("set", "n", "parity", "open", F.posexplode("prefix").alias("at", "word")).where("word != 0")
     x, y = rows.alias("x"), rows.alias("y")
     # An open line may match any line; of two open ones the pair is made once.
     once = F.col("x.open") & (~F.col("y.open") | (F.col("x.set") < F.col("y.set")))
     rest = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
     matches = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.set") != F.col("y.set")) & once & _may_match("x", "y", percent) & (rest >= _overlap_needed(F.col("x.n"), F.col("y.n"), percent)))
-    later = _later_of_similar(written(matches.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), "pairs"), firsts, texts, classes, percent)
+    later = _later_of_similar(written(matches.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), "pairs"), texts, percent)
     gone = written(settled.union(later).distinct().withColumn("gone", F.lit(True)), "gone")
 
-    first = firsts.select("set", F.col("doc_id").alias("first_doc"), F.col("line_no").alias("first_line"))
-    placed = join_small(lines.select("doc_id", "line_no", "set").join(first, "set"), gone, "set", "left")
-    repeats = placed.where("gone or doc_id != first_doc or line_no != first_line")
+    first = firsts.select("set", F.col("doc_id").alias("first_doc"), F.col("line_no").alias("first_line")).join(gone, "set", "left")
+    lines = scan.where("g is null").select("doc_id", F.explode(F.arrays_zip("lines", "sets")).alias("x")).select("doc_id", F.col("x.lines").alias("line_no"), F.col("x.sets").alias("set"))
+    repeats = lines.join(first, "set").where("gone or doc_id != first_doc or line_no != first_line")
     return repeats.groupBy("doc_id").agg(F.collect_set("line_no").alias("repeated"))
 
 
@@ -135,8 +214,10 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     stay. A text that loses all its lines becomes empty, a null text stays
     null. See ``repeated_lines`` for what counts as a repeat.
     """
-    found = written(repeated_lines(docs, percent), "repeated").withColumnsRenamed({"doc_id": "_id", "repeated": "_repeated"})
-    joined = join_small(docs.drop("n_removed").withColumn("_id", F.col("doc_id")), found, "_id", "left")
-    left = bind(F.split("text", "\n"), lambda x: F.array_join(F.transform(F.array_except(positions(F.size(x)), "_repeated"), lambda i: F.get(x, i)), "\n"))
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(left)
-    return joined.withColumns({"text": text, "n_removed": F.coalesce(F.size("_repeated"), F.lit(0))}).drop("_id", "_repeated")
+    docs = docs.drop("n_removed")
+    key, found = free_name(docs, "id"), free_name(docs, "repeated")
+    repeats = written(repeated_lines(docs, percent), "repeated").withColumnsRenamed({"doc_id": key, "repeated": found})
+    joined = docs.join(repeats, docs["doc_id"] == repeats[key], "left")
+    left = bind(F.split("text", "\n"), lambda x: F.array_join(F.transform(F.array_except(positions(F.size(x)), found), lambda i: F.get(x, i)), "\n"))
+    text = F.when(F.col(found).isNull(), F.col("text")).otherwise(left)
+    return joined.withColumns({"text": text, "n_removed": F.coalesce(F.size(found), F.lit(0))}).drop(key, found)

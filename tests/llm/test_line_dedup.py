@@ -38,9 +38,10 @@ def corpus():
 
 def test_lines_match_brute_force(spark):
     rows = corpus()
-    docs = spark.createDataFrame([(i, t, "x", 5) for i, t in rows], "doc_id long, text string, source string, n_removed int").repartition(4)
+    docs = spark.createDataFrame([(i, t, "x", 5, i) for i, t in rows], "doc_id long, text string, id string, n_removed int, repeated long").repartition(4)
     got = drop_repeated_lines(docs)
-    assert got.columns == ["doc_id", "text", "source", "n_removed"]
+    assert got.columns == ["doc_id", "text", "id", "repeated", "n_removed"]
+    assert all(r.id == "x" and r.repeated == r.doc_id for r in got.collect())
     assert {r.doc_id: r.text for r in got.collect()} == brute_force(rows)
 
 
