@@ -128,14 +128,25 @@ def _wanted_words(wanted):
     return run
 
 
+def _dense(values: DataFrame, size: int, kind: type) -> np.ndarray:
+    """An array of ``size`` numbers from rows (at int, value); they reach the driver as packed bytes, a few per number."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, value = batch.column("at").to_numpy(), batch.column("value").to_numpy().astype(kind)
+            yield pa.RecordBatch.from_arrays([pa.array([at.tobytes()], pa.binary()), pa.array([value.tobytes()], pa.binary())], names=["at", "value"])
+
+    out = np.zeros(size, kind)
+    for row in values.mapInArrow(pack, "at binary, value binary").toLocalIterator():
+        out[np.frombuffer(row["at"], np.int32)] = np.frombuffer(row["value"], kind)
+    return out
+
+
 def _map_of(sets: DataFrame) -> np.ndarray:
-    """A bit for each hashed ``set``; at most MAP_BITS / 64 numbers reach the driver."""
+    """A bit for each hashed ``set``."""
     place = F.col("set").bitwiseAND(F.lit(MAP_BITS - 1))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
-    found = sets.groupBy(F.shiftright(place, 6).cast("int").alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    out = np.zeros(MAP_BITS // 64, np.int64)
-    out[found["at"].to_numpy(np.int64)] = found["bits"]
-    return out.view(np.uint8)
+    return _dense(sets.groupBy(F.shiftright(place, 6).cast("int").alias("at")).agg(F.bit_or(bit).alias("value")), MAP_BITS // 64, np.int64).view(np.uint8)
 
 
 def _overlap_needed(n: Column, m: Column, percent: int) -> Column:
@@ -176,10 +187,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     ship_package(spark)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     scan = written(texts.mapInArrow(_scan, "doc_id long, lines array<int>, sets array<long>, g int, n long"), "line_sets")
-    # Eight classes per doubling of the count; words that occur once have class 0. At most GROUPS rows.
-    counts = scan.where("g is not null").groupBy("g").agg(F.sum("n").alias("n")).select("g", F.least(F.lit(255), F.log2("n") * 8).cast("int").alias("c")).toPandas()
-    classes = np.zeros(GROUPS, np.uint8)
-    classes[counts.g.to_numpy(np.int64)] = counts.c
+    # Eight classes per doubling of the count; words that occur once have class 0.
+    counts = scan.where("g is not null").groupBy(F.col("g").alias("at")).agg(F.sum("n").alias("n"))
+    classes = _dense(counts.select("at", F.least(F.lit(255), F.log2("n") * 8).cast("int").alias("value")), GROUPS, np.uint8)
     shape = "set long, doc_id long, line_no int, n int, parity long, low long, high long, prefix array<long>"
     details = texts.mapInArrow(_details(spark.sparkContext.broadcast(classes), percent), shape)
     # One line, the earliest, stands for its class.
