@@ -6,7 +6,7 @@ few words, so only those are matched. Lengths, the shared word's position and
 a parity bitmap of the words then rule out most pairs without losing any, and
 the rest are compared word by word.
 
-Lines with equal word sets form one class, and classes that resemble the
+Lines of the same words form one class, and classes that resemble the
 first class sharing one of their sampled words are settled before the join,
 so a passage with very many variants makes few pairs.
 
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finlens.llm.expressions import bind, free_name, positions
+from finlens.llm.pieces import _spread
 from finlens.llm.tables import written
 from finlens.llm.text_spans import flat_bytes, hash_runs, mix, row_groups, word_runs
 from finlens.session import ship_package
@@ -37,35 +38,35 @@ _PARITY = np.uint64(63)
 
 
 class Lines:
-    """The lines with words of a column of texts, each with its distinct word hashes from rare to frequent."""
+    """The lines with words of a column of texts: hashed words in text order, each line's row, number and class."""
 
-    def __init__(self, texts: pa.Array, classes: np.ndarray | None = None):
+    def __init__(self, texts: pa.Array):
         data, offsets = flat_bytes(pc.utf8_lower(texts))
         starts, ends, first = word_runs(data, offsets)
-        words = hash_runs(data, starts, ends)
-        self.all_words = words
-        breaks = np.concatenate([[0], np.cumsum(data == ord("\n"))])
-        row = np.repeat(np.arange(len(texts)), np.diff(first))
-        number = breaks[starts] - breaks[offsets[row]]
-        # Words come in text order, so a line begins wherever row or line number changes.
-        line = np.cumsum((np.diff(row, prepend=-1) != 0) | (np.diff(number, prepend=-1) != 0)) - 1 if len(words) else row
-        rank = words if classes is None else (classes[(words & np.uint64(GROUPS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (words >> np.uint64(8))
-        order = np.lexsort((words, rank, line)) if classes is not None else np.lexsort((words, line))
-        sorted_words, sorted_line = words[order], line[order]
+        self.words = hash_runs(data, starts, ends)
+        breaks = np.cumsum(data == ord("\n"), dtype=np.int32)
+        row = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(first))
+        passed = breaks[starts]
+        # Words come in text order, so a line begins wherever the row or the count of line feeds changes.
+        begins = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(passed, prepend=-1) != 0)) if len(row) else np.empty(0, np.int64)
+        self.first = np.append(begins, len(row))
+        self.row = row[begins]
+        start = offsets[self.row]
+        self.number = passed[begins] - np.where(start > 0, breaks[start - 1], 0).astype(np.int32) if len(begins) else row[begins]
+        self.sets = mix(np.add.reduceat(mix(self.words), begins)) if len(begins) else self.words
+
+    def by_rarity(self, lines: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct words of the given lines from rare to frequent, whether each occurs only once in the corpus, and each line's first."""
+        size = np.diff(self.first)[lines]
+        line = np.repeat(np.arange(len(lines)), size)
+        words = self.words[_spread(self.first[lines], size)]
+        rarity = classes[(words & np.uint64(GROUPS - 1)).astype(np.int64)]
+        order = np.argsort((rarity.astype(np.uint64) << np.uint64(56)) | (words >> np.uint64(8)), kind="stable")
+        order = order[np.argsort(line[order].astype(np.int32), kind="stable")]
+        words, line, rarity = words[order], line[order], rarity[order]
         kept = np.ones(len(words), dtype=bool)
-        kept[1:] = (sorted_words[1:] != sorted_words[:-1]) | (sorted_line[1:] != sorted_line[:-1])
-        self.words, self.line = sorted_words[kept], sorted_line[kept]
-        total = int(line[-1]) + 1 if len(line) else 0
-        self.first = np.searchsorted(self.line, np.arange(total + 1))
-        begins = np.searchsorted(line, np.arange(total))
-        self.row, self.number = row[begins], number[begins].astype(np.int32)
-        self.sets = mix(np.add.reduceat(mix(self.words), self.first[:-1])) if total else words[:0]
-
-    def lists(self, keep: np.ndarray, values: np.ndarray, lines: np.ndarray) -> pa.Array:
-        """The kept places of ``values`` (one per distinct word) as one list for each of ``lines``, which ascend."""
-        held = np.bincount(self.line[keep], minlength=len(self.first) - 1)[lines]
-        keep = keep & np.isin(np.arange(len(self.first) - 1), lines)[self.line]
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(held)]).astype(np.int32)), pa.array(values[keep].view(np.int64)))
+        kept[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+        return words[kept], rarity[kept] == 0, np.searchsorted(line[kept], np.arange(len(lines) + 1))
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +75,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "lines", "sets", "g", "n"]
     for batch in row_groups(batches):
         found, rows = Lines(batch.column("text")), batch.num_rows
-        counts += np.bincount((found.all_words & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+        np.add.at(counts, (found.words & np.uint64(GROUPS - 1)).astype(np.int64), 1)
         begin = pa.array(np.searchsorted(found.row, np.arange(rows + 1)).astype(np.int32))
         lists = [pa.ListArray.from_arrays(begin, pa.array(v)) for v in (found.number, found.sets.view(np.int64))]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists, pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.int64())], names=names)
@@ -83,33 +84,28 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([*none, pa.array(g.astype(np.int32)), pa.array(counts[g])], names=names)
 
 
-def _prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
-    """So many of its rarest words a line has to share one of, with any line similar enough."""
-    return n - (n * percent + 99) // 100 + 1
-
-
 def _details(classes, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_groups(batches):
-            found = Lines(batch.column("text"), classes.value)
+            found = Lines(batch.column("text"))
             if not len(found.sets):
                 continue
             # Of a batch's equal lines, the earliest of the smallest id is enough.
             ids = batch.column("doc_id").to_numpy()[found.row]
             order = np.lexsort((found.number, ids, found.sets))
             lines = np.sort(order[np.diff(found.sets[order], prepend=~found.sets[order[:1]]) != 0])
-            n = np.diff(found.first)
-            # Sets so small that one other word makes them too unlike match nothing.
-            limit = np.where(n * 100 >= (n + 1) * percent, _prefix_length(n, percent), 0)
-            at = np.arange(len(found.words)) - found.first[found.line]
+            words, single, first = found.by_rarity(lines, classes.value)
+            n = np.diff(first)
+            # A line has to share one of its so many rarest words with any line similar enough.
+            size = n - (n * percent + 99) // 100 + 1
+            at = _spread(first[:-1], size)
             # A word that occurs once in the corpus is shared with no line; 0 holds its place.
-            single = classes.value[(found.words & np.uint64(GROUPS - 1)).astype(np.int64)] == 0
-            prefix = found.lists(at < limit[found.line], np.where(single, np.uint64(0), found.words), lines)
-            parity = np.bitwise_xor.reduceat(np.uint64(1) << (found.words & _PARITY), found.first[:-1])
-            scrambled = mix(found.words)
-            marks = [np.minimum.reduceat(scrambled, found.first[:-1]), np.maximum.reduceat(scrambled, found.first[:-1])]
-            columns = [found.sets, ids, found.number, n.astype(np.int32), parity, *marks]
-            columns = [pa.array((c.view(np.int64) if c.dtype == np.uint64 else c)[lines]) for c in columns]
+            prefix = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32)), pa.array(np.where(single[at], np.uint64(0), words[at]).view(np.int64)))
+            parity = np.bitwise_xor.reduceat(np.uint64(1) << (words & _PARITY), first[:-1])
+            scrambled = mix(words)
+            marks = [f.reduceat(scrambled, first[:-1]) for f in (np.minimum, np.maximum)]
+            columns = [found.sets[lines], ids[lines], found.number[lines], n.astype(np.int32), parity, *marks]
+            columns = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns]
             yield pa.RecordBatch.from_arrays([*columns, prefix], names=["set", "doc_id", "line_no", "n", "parity", "low", "high", "prefix"])
 
     return run
@@ -121,7 +117,8 @@ def _wanted_words(wanted):
             found = Lines(batch.column("text"))
             place = (found.sets & np.uint64(MAP_BITS - 1)).astype(np.int64)
             lines = np.flatnonzero((wanted.value[place >> 3] >> (place & 7)) & 1)
-            words = found.lists(np.ones(len(found.words), bool), found.words, lines)
+            size = np.diff(found.first)[lines]
+            words = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32)), pa.array(found.words[_spread(found.first[lines], size)].view(np.int64)))
             ids = pa.array(batch.column("doc_id").to_numpy()[found.row[lines]])
             yield pa.RecordBatch.from_arrays([pa.array(found.sets[lines].view(np.int64)), ids, pa.array(found.number[lines]), words], names=["set", "doc_id", "line_no", "words"])
 
@@ -155,12 +152,11 @@ def _overlap_needed(n: Column, m: Column, percent: int) -> Column:
 
 
 def _may_match(x: str, y: str, percent: int) -> Column:
-    """Whether two different word sets can be similar enough, by size and parity."""
+    """Whether two classes can be similar enough, by size and parity."""
     n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
     need = _overlap_needed(n, m, percent)
     unequal = F.bit_count(F.col(f"{x}.parity").bitwiseXOR(F.col(f"{y}.parity")))
-    most = F.least(n, m) - (n == m).cast("int")
-    return (most >= need) & (unequal <= n + m - 2 * need)
+    return (F.least(n, m) >= need) & (unequal <= n + m - 2 * need)
 
 
 def _later_of_similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -168,7 +164,7 @@ def _later_of_similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataF
     wanted = texts.sparkSession.sparkContext.broadcast(_map_of(pairs.select(F.explode(F.array("a", "b")).alias("set"))))
     found = texts.mapInArrow(_wanted_words(wanted), "set long, doc_id long, line_no int, words array<long>")
     lines = written(found.groupBy("set").agg(F.min(F.struct("doc_id", "line_no", "words")).alias("first")), "lines")
-    left, right = (lines.select(F.col("set").alias(k), F.struct("first.doc_id", "first.line_no").alias(f"place_{k}"), F.col("first.words").alias(f"words_{k}")) for k in "ab")
+    left, right = (lines.select(F.col("set").alias(k), F.struct("first.doc_id", "first.line_no").alias(f"place_{k}"), F.array_distinct("first.words").alias(f"words_{k}")) for k in "ab")
     both = F.size(F.array_intersect("words_a", "words_b"))
     similar = both * 100 >= (F.size("words_a") + F.size("words_b") - both) * percent
     return pairs.join(left, "a").join(right, "b").where(similar).select(F.when(F.col("place_a") < F.col("place_b"), F.col("b")).otherwise(F.col("a")).alias("set")).distinct()
@@ -194,15 +190,17 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     details = texts.mapInArrow(_details(spark.sparkContext.broadcast(classes), percent), shape)
     # One line, the earliest, stands for its class.
     firsts = written(details.groupBy("set").agg(F.min(F.struct("doc_id", "line_no", "n", "parity", "low", "high", "prefix")).alias("first")).select("set", "first.*"), "firsts")
-    single = firsts.where(F.size("prefix") > 0)
 
-    marks = single.select("set", "n", "parity", F.explode(F.array("low", "high")).alias("mark"))
+    marks = firsts.select("set", "n", "parity", F.explode(F.array("low", "high")).alias("mark")).repartition("mark")
     heads = marks.groupBy("mark").agg(F.min("set").alias("set"), F.min_by("n", "set").alias("n"), F.min_by("parity", "set").alias("parity"), F.count("*").alias("lines")).where("lines > 1")
     near = marks.alias("x").join(heads.alias("y"), (F.col("x.mark") == F.col("y.mark")) & (F.col("x.set") != F.col("y.set")) & _may_match("x", "y", percent))
     settled = written(_later_of_similar(written(near.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct(), "pairs"), texts, percent), "settled")
 
-    flagged = single.join(settled.withColumn("settled", F.lit(True)), "set", "left").withColumn("open", F.col("settled").isNull())
-    rows = flagged.select("set", "n", "parity", "open", F.posexplode("prefix").alias("at", "word")).where("word != 0")
+    flagged = firsts.join(settled.withColumn("settled", F.lit(True)), "set", "left").withColumn("open", F.col("settled").isNull())
+    # Size, position and whether the line is open travel as one number.
+    packed = flagged.select("set", "parity", F.expr("n * 4294967296 + int(open)").alias("info"), F.posexplode("prefix").alias("at", "word")).where("word != 0")
+    dealt = packed.select("word", "set", "parity", (F.col("info") + F.col("at") * 2).alias("info")).repartition("word")
+    rows = dealt.select("word", "set", "parity", F.shiftright("info", 32).cast("int").alias("n"), F.shiftright(F.col("info").bitwiseAND(F.lit((1 << 32) - 1)), 1).cast("int").alias("at"), (F.col("info") % 2 == 1).alias("open"))
     x, y = rows.alias("x"), rows.alias("y")
     # An open line may match any line; of two open ones the pair is made once.
     once = F.col("x.open") & (~F.col("y.open") | (F.col("x.set") < F.col("y.set")))
