@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlens.llm.bpe import bpe_encode
+from finlens.llm.conversation_trie import conversation_trie, reopened
 from finlens.llm.fingerprints import as_text, half_replaced, likeness, sketch
 from finlens.llm.grading import fit_quality, grade_documents
 from finlens.llm.line_dedup import drop_repeated_lines
@@ -123,3 +124,8 @@ def fingerprint_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that repeat an earlier line of the corpus, exactly or nearly."""
     return drop_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trie of all conversations, each reopened with the first turns of a neighbour."""
+    return conversation_trie(reopened(read_table(spark, data_dir, "conversations")))
