@@ -47,15 +47,15 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct_by_row(*shingle_hashes(hash_runs(data, starts, ends), first, size))
 
 
-def _set_keys(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+def set_keys(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """One hash per non-empty set, from the sum of its members' hashes."""
     return mix(np.add.reduceat(mix(values ^ np.uint64(0x5851F42D4C957F2D)), first[:-1])) if len(first) > 1 else values[:0]
 
 
-def minima(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The minima of all hash functions over each non-empty set, one row per function."""
+def minima(values: np.ndarray, first: np.ndarray, functions: int = MINIMA) -> np.ndarray:
+    """The minima of so many hash functions over each non-empty set, one row per function."""
     short = (values >> np.uint64(32)).astype(np.uint32)
-    return np.stack([np.minimum.reduceat(short * a + b, first[:-1]) for a, b in zip(_FACTORS, _SHIFTS)])
+    return np.stack([np.minimum.reduceat(short * a + b, first[:-1]) for a, b in zip(_FACTORS[:functions], _SHIFTS)])
 
 
 def pack_low_bits(mins: np.ndarray) -> np.ndarray:
@@ -93,7 +93,7 @@ def parity_bits(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.packbits(odd).view(np.uint64).reshape(rows, -1)
 
 
-def _longs(rows: np.ndarray) -> pa.Array:
+def list_column(rows: np.ndarray) -> pa.Array:
     """A two-dimensional array as a column of lists."""
     n, width = rows.shape
     flat = pa.array(np.ascontiguousarray(rows).view(np.int64).ravel())
@@ -111,9 +111,9 @@ def _signatures(size: int):
             parity = np.zeros((len(counts), PARITY_BITS // 64), np.uint64)
             if some.any():
                 mins = minima(values, begin)
-                key[some], packed[some], bands[some], parity[some] = _set_keys(values, begin), pack_low_bits(mins), band_keys(mins), parity_bits(values, begin)
+                key[some], packed[some], bands[some], parity[some] = set_keys(values, begin), pack_low_bits(mins), band_keys(mins), parity_bits(values, begin)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts), pa.array(key.view(np.int64)), _longs(packed), _longs(bands), _longs(parity)],
+                [batch.column("id"), pa.array(counts), pa.array(key.view(np.int64)), list_column(packed), list_column(bands), list_column(parity)],
                 names=["id", "n", "node", "packed", "bands", "parity"],
             )
 
@@ -127,13 +127,18 @@ def _sets(size: int):
             some = np.diff(first) > 0
             begin = np.concatenate([first[:-1][some], first[-1:]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_set_keys(values, begin).view(np.int64)), pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(values.view(np.int64)))],
+                [pa.array(set_keys(values, begin).view(np.int64)), pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(values.view(np.int64)))],
                 names=["node", "shingles"],
             )
 
     return run
 
 
+def shingle_table(texts: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) of every distinct non-empty shingle set of ``texts`` (id, text)."""
+    return texts.mapInArrow(_sets(size), "node long, shingles array<long>").dropDuplicates(["node"])
+
+
 def most_unequal_fields(percent: int) -> int:
     """Packed fields that may differ in a pair of this similarity, five standard deviations above the mean."""
     equal = percent / 100 + (1 - percent / 100) / 2**BITS
@@ -163,7 +168,7 @@ def _may_match(x: str, y: str, percent: int) -> Column:
     return (different * (100 + percent) <= (F.col(f"{x}.n") + F.col(f"{y}.n")) * (100 - percent)) & close
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     left, right = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
     shared = F.size(F.array_intersect("sa", "sb"))
@@ -200,12 +205,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     heads = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.array_distinct(F.array(*drawn)).alias("heads")).where("low != high").select("band", "heads")
     members = written(banded.join(heads, "band"), "bands")
     mates = members.select("id").distinct()
-    sets = written(
-        texts.join(mates, "id", "left_semi").mapInArrow(_sets(shingle_words), "node long, shingles array<long>").dropDuplicates(["node"]), "sets"
-    )
+    sets = written(shingle_table(texts.join(mates, "id", "left_semi"), shingle_words), "sets")
     x, y = members.select(F.explode("heads").alias("head"), "node", "n", "packed", "parity").where("node != head").dropDuplicates(["head", "node"]).alias("x"), members.dropDuplicates(["node"]).alias("y")
     first_pairs = x.join(y, (F.col("x.head") == F.col("y.node")) & _may_match("x", "y", percent)).select(F.col("x.head").alias("a"), F.col("x.node").alias("b"))
-    links = written(_confirmed(first_pairs, sets, percent), "links")
+    links = written(confirmed(first_pairs, sets, percent), "links")
     roots = connected_components(links)
 
     placed = members.join(roots, "node", "left").select("band", "node", "n", "packed", "parity", F.coalesce("root", "node").alias("root"))
@@ -216,7 +219,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root")) & _may_match("x", "y", percent))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     )
-    more = written(_confirmed(more_pairs, sets, percent), "links")
+    more = written(confirmed(more_pairs, sets, percent), "links")
     roots = connected_components(links.union(more))
 
     groups = rows.where(linkable).groupBy("node").agg(F.min("id").alias("id")).join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))

@@ -20,6 +20,7 @@ from finlens.llm.main_text import extract_main_text, fit_weights
 from finlens.llm.mixing import mix_sources, source_rates
 from finlens.llm.near_duplicates import near_duplicates
 from finlens.llm.quality_rules import apply_rules, default_rules, order_rules, sample_documents, text_measures
+from finlens.llm.shingle_join import shingle_join
 from finlens.llm.token_files import read_token_files, write_token_files
 from finlens.llm.toxicity import fit_toxicity, toxicity_scores
 from finlens.session import work_dir
@@ -129,3 +130,8 @@ def lines_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trie of all conversations, each reopened with the first turns of a neighbour."""
     return conversation_trie(reopened(read_table(spark, data_dir, "conversations")))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component of every document over links of four-word shingles at a similarity of 0.85."""
+    return shingle_join(read_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
