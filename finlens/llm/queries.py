@@ -20,6 +20,7 @@ from finlens.llm.main_text import extract_main_text, fit_weights
 from finlens.llm.mixing import mix_sources, source_rates
 from finlens.llm.near_duplicates import near_duplicates
 from finlens.llm.quality_rules import apply_rules, default_rules, order_rules, sample_documents, text_measures
+from finlens.llm.ranked_search import ranked_search
 from finlens.llm.shingle_join import shingle_join
 from finlens.llm.token_files import read_token_files, write_token_files
 from finlens.llm.toxicity import fit_toxicity, toxicity_scores
@@ -135,3 +136,8 @@ def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of every document over links of four-word shingles at a similarity of 0.85."""
     return shingle_join(read_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+
+
+def benchmark_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), count=50)
