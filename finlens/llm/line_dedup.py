@@ -26,14 +26,12 @@ from pyspark.sql import functions as F
 
 from finlens.llm.expressions import bind, free_name, positions
 from finlens.llm.pieces import _spread
-from finlens.llm.tables import written
+from finlens.llm.tables import dense_array, in_map, map_of, written
 from finlens.llm.text_spans import flat_bytes, hash_runs, mix, row_groups, word_runs
 from finlens.session import ship_package
 
 #: Word frequencies are counted in this many hashed groups, whatever the size of the vocabulary.
 GROUPS = 1 << 22
-#: Bits of the map that tells which classes are to be compared; more classes make it less selective, not wrong.
-MAP_BITS = 1 << 26
 _PARITY = np.uint64(63)
 
 
@@ -115,8 +113,7 @@ def _wanted_words(wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_groups(batches):
             found = Lines(batch.column("text"))
-            place = (found.sets & np.uint64(MAP_BITS - 1)).astype(np.int64)
-            lines = np.flatnonzero((wanted.value[place >> 3] >> (place & 7)) & 1)
+            lines = np.flatnonzero(in_map(wanted.value, found.sets))
             size = np.diff(found.first)[lines]
             words = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32)), pa.array(found.words[_spread(found.first[lines], size)].view(np.int64)))
             ids = pa.array(batch.column("doc_id").to_numpy()[found.row[lines]])
@@ -125,27 +122,6 @@ def _wanted_words(wanted):
     return run
 
 
-def _dense(values: DataFrame, size: int, kind: type) -> np.ndarray:
-    """An array of ``size`` numbers from rows (at int, value); they reach the driver as packed bytes, a few per number."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at, value = batch.column("at").to_numpy(), batch.column("value").to_numpy().astype(kind)
-            yield pa.RecordBatch.from_arrays([pa.array([at.tobytes()], pa.binary()), pa.array([value.tobytes()], pa.binary())], names=["at", "value"])
-
-    out = np.zeros(size, kind)
-    for row in values.mapInArrow(pack, "at binary, value binary").toLocalIterator():
-        out[np.frombuffer(row["at"], np.int32)] = np.frombuffer(row["value"], kind)
-    return out
-
-
-def _map_of(sets: DataFrame) -> np.ndarray:
-    """A bit for each hashed ``set``."""
-    place = F.col("set").bitwiseAND(F.lit(MAP_BITS - 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
-    return _dense(sets.groupBy(F.shiftright(place, 6).cast("int").alias("at")).agg(F.bit_or(bit).alias("value")), MAP_BITS // 64, np.int64).view(np.uint8)
-
-
 def _overlap_needed(n: Column, m: Column, percent: int) -> Column:
     """Fewest shared words of sets of sizes n and m at this similarity."""
     return F.ceil((n + m) * percent / (100 + percent) - 1e-9)
@@ -161,7 +137,7 @@ def _may_match(x: str, y: str, percent: int) -> Column:
 
 def _later_of_similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Of every pair (a, b) of classes that are similar, the one that appears later, as ``set``."""
-    wanted = texts.sparkSession.sparkContext.broadcast(_map_of(pairs.select(F.explode(F.array("a", "b")).alias("set"))))
+    wanted = texts.sparkSession.sparkContext.broadcast(map_of(pairs.select(F.explode(F.array("a", "b")))))
     found = texts.mapInArrow(_wanted_words(wanted), "set long, doc_id long, line_no int, words array<long>")
     lines = written(found.groupBy("set").agg(F.min(F.struct("doc_id", "line_no", "words")).alias("first")), "lines")
     left, right = (lines.select(F.col("set").alias(k), F.struct("first.doc_id", "first.line_no").alias(f"place_{k}"), F.array_distinct("first.words").alias(f"words_{k}")) for k in "ab")
@@ -185,7 +161,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     scan = written(texts.mapInArrow(_scan, "doc_id long, lines array<int>, sets array<long>, g int, n long"), "line_sets")
     # Eight classes per doubling of the count; words that occur once have class 0.
     counts = scan.where("g is not null").groupBy(F.col("g").alias("at")).agg(F.sum("n").alias("n"))
-    classes = _dense(counts.select("at", F.least(F.lit(255), F.log2("n") * 8).cast("int").alias("value")), GROUPS, np.uint8)
+    classes = dense_array(counts.select("at", F.least(F.lit(255), F.log2("n") * 8).cast("int").alias("value")), GROUPS, np.uint8)
     shape = "set long, doc_id long, line_no int, n int, parity long, low long, high long, prefix array<long>"
     details = texts.mapInArrow(_details(spark.sparkContext.broadcast(classes), percent), shape)
     # One line, the earliest, stands for its class.

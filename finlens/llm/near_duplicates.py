@@ -134,11 +134,6 @@ def _sets(size: int):
     return run
 
 
-def shingle_table(texts: DataFrame, size: int) -> DataFrame:
-    """(node, shingles) of every distinct non-empty shingle set of ``texts`` (id, text)."""
-    return texts.mapInArrow(_sets(size), "node long, shingles array<long>").dropDuplicates(["node"])
-
-
 def most_unequal_fields(percent: int) -> int:
     """Packed fields that may differ in a pair of this similarity, five standard deviations above the mean."""
     equal = percent / 100 + (1 - percent / 100) / 2**BITS
@@ -205,7 +200,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     heads = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.array_distinct(F.array(*drawn)).alias("heads")).where("low != high").select("band", "heads")
     members = written(banded.join(heads, "band"), "bands")
     mates = members.select("id").distinct()
-    sets = written(shingle_table(texts.join(mates, "id", "left_semi"), shingle_words), "sets")
+    sets = written(
+        texts.join(mates, "id", "left_semi").mapInArrow(_sets(shingle_words), "node long, shingles array<long>").dropDuplicates(["node"]), "sets"
+    )
     x, y = members.select(F.explode("heads").alias("head"), "node", "n", "packed", "parity").where("node != head").dropDuplicates(["head", "node"]).alias("x"), members.dropDuplicates(["node"]).alias("y")
     first_pairs = x.join(y, (F.col("x.head") == F.col("y.node")) & _may_match("x", "y", percent)).select(F.col("x.head").alias("a"), F.col("x.node").alias("b"))
     links = written(confirmed(first_pairs, sets, percent), "links")

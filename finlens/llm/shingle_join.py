@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finlens.llm.components import connected_components
-from finlens.llm.near_duplicates import confirmed, list_column, minima, set_keys, shingle_sets, shingle_table
-from finlens.llm.tables import written
+from finlens.llm.near_duplicates import confirmed, list_column, minima, set_keys, shingle_sets
+from finlens.llm.tables import in_map, map_of, written
 from finlens.llm.text_spans import mix, row_groups
 
 BANDS, ROWS = 30, 5
+DRAWS = 5
 WORDS = 16  # 64-bit words of a bitmap
 _BITS = [f"b{k}" for k in range(WORDS)]
 
@@ -66,6 +67,21 @@ def _signatures(size: int):
     return run
 
 
+def _wanted_sets(size: int, wanted):
+    """(node, shingles) of the documents whose set has its bit in the map."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_groups(batches):
+            values, first = shingle_sets(batch.column("text"), size)
+            some = np.diff(first) > 0
+            begin = np.concatenate([first[:-1][some], first[-1:]])
+            keys = set_keys(values, begin)
+            sets = pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(values.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), sets], names=["node", "shingles"]).filter(pa.array(in_map(wanted.value, keys)))
+
+    return run
+
+
 def _may_link(x: str, y: str, percent: int) -> Column:
     """Whether any two sets below two nodes can share enough shingles.
 
@@ -90,7 +106,7 @@ def _nodes(leaves: DataFrame, level: Column, parent: Column) -> DataFrame:
 def tree_pairs(placed: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of members of a bucket that are not linked yet and may be similar enough.
 
-    ``placed`` has band, node, n, its bitmap and ``spare`` (n less the places
+    ``placed`` has band, bands (all of the member's), node, n, its bitmap and ``spare`` (n less the places
     taken), group (a hash that similar members tend to share) and root, the
     component. A bucket's nodes are its size classes, below them groups, below
     these its members.
@@ -98,14 +114,16 @@ def tree_pairs(placed: DataFrame, percent: int) -> DataFrame:
     leaves = placed.withColumns({"smallest": F.col("n"), "largest": F.col("n"), "low_root": F.col("root"), "high_root": F.col("root")})
     size_class = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
     upper, lower = F.xxhash64("band", size_class), F.xxhash64("band", size_class, "group")
-    levels = [_nodes(leaves, upper, F.col("band")), _nodes(leaves, lower, upper), leaves.select(F.col("node").alias("key"), lower.alias("parent"), "smallest", "largest", "spare", "low_root", "high_root", *_BITS)]
+    levels = [_nodes(leaves, upper, F.col("band")), _nodes(leaves, lower, upper), leaves.select(F.col("node").alias("key"), lower.alias("parent"), "smallest", "largest", "spare", "low_root", "high_root", "band", "bands", *_BITS)]
     pairs = leaves.select(F.col("band").alias("a"), F.col("band").alias("b")).distinct()
     for k, nodes in enumerate(levels):
         x, y = nodes.alias("x"), nodes.alias("y")
         linked = (F.col("x.low_root") == F.col("y.high_root")) & (F.col("x.high_root") == F.col("y.low_root"))
         # Below a node paired with itself every pair is made once.
         once = (F.col("a") != F.col("b")) | ((F.col("x.key") < F.col("y.key")) if k == 2 else (F.col("x.key") <= F.col("y.key")))
-        met = pairs.join(x, F.col("a") == F.col("x.parent")).join(y, (F.col("b") == F.col("y.parent")) & once & ~linked & _may_link("x", "y", percent))
+        # Members that share several buckets meet in the first of them.
+        here = F.col("x.band") == F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0)) if k == 2 else F.lit(True)
+        met = pairs.join(x, F.col("a") == F.col("x.parent")).join(y, (F.col("b") == F.col("y.parent")) & once & ~linked & _may_link("x", "y", percent) & here)
         pairs = written(met.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")), "node_pairs")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
 
@@ -127,13 +145,16 @@ def shingle_join(docs: DataFrame, shingle_words: int = 5, percent: int = 85, id_
     # Documents with equal sets are one member.
     classes = rows.where(linkable).dropDuplicates(["node"])
     keys = classes.select("node", F.posexplode("bands").alias("at", "band"), F.col("bands").alias("all")).select("node", "band", F.get("all", (F.col("at") + 1) % BANDS).alias("group"))
-    heads = keys.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    # A large group meets in many buckets; drawn anew in some of them, its first partners come from all over it.
+    turn = F.xxhash64("node", F.pmod("band", F.lit(DRAWS)))
+    heads = keys.groupBy("band").agg(F.min_by("node", turn).alias("low"), F.max_by("node", turn).alias("high")).where("low != high")
     members = written(keys.join(heads, "band"), "members")
-    mates = written(classes.join(members.select("node").distinct(), "node").drop("bands"), "mates")
-    sets = written(shingle_table(texts.join(mates.select("id"), "id", "left_semi"), shingle_words), "sets")
+    mates = written(classes.join(members.select("node").distinct(), "node"), "mates")
+    wanted = docs.sparkSession.sparkContext.broadcast(map_of(mates.select("node")))
+    sets = written(texts.mapInArrow(_wanted_sets(shingle_words, wanted), "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
 
     ends = members.select("node", F.explode(F.array("low", "high")).alias("head")).where("node != head").distinct()
-    leaves = mates.withColumns({"smallest": F.col("n"), "largest": F.col("n")})
+    leaves = mates.drop("bands").withColumns({"smallest": F.col("n"), "largest": F.col("n")})
     x, y = leaves.alias("x"), leaves.alias("y")
     near = ends.join(x, F.col("head") == F.col("x.node")).join(y, (ends["node"] == F.col("y.node")) & _may_link("x", "y", percent))
     links = written(confirmed(near.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), sets, percent), "links")

@@ -31,8 +31,8 @@ def test_trees_lose_no_pair_of_a_bucket(spark):
     for node, values in sets.items():
         bits = sj.bitmaps(values, np.array([0, len(values)]))[0]
         spare = len(values) - int(np.bitwise_count(bits).sum())
-        rows.append((node % 2, node, len(values), spare, node // 30, node // 10 if node % 10 < 2 else node, *bits.view(np.int64).tolist()))
-    placed = spark.createDataFrame(rows, "band long, node long, n long, spare long, group long, root long, " + ", ".join(f"b{k} long" for k in range(sj.WORDS)))
+        rows.append((node % 2, node, len(values), spare, node // 30, node // 10 if node % 10 < 2 else node, [node % 2], *bits.view(np.int64).tolist()))
+    placed = spark.createDataFrame(rows, "band long, node long, n long, spare long, group long, root long, bands array<long>, " + ", ".join(f"b{k} long" for k in range(sj.WORDS)))
     got = {(r.a, r.b) for r in sj.tree_pairs(placed, 85).collect()}
     root = {r[1]: r[5] for r in rows}
     similar = {
