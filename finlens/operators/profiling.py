@@ -67,3 +67,27 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
     out = moments.join(wide, "column_name", "left")
     return out.select("column_name", "count", "mean", "std", "min", "q25", "median", "q75", "max")
+
+
+def typed_profile(df: DataFrame) -> DataFrame:
+    """One row per column: its place, stored type and counts of rows, nulls, NaN and distinct values.
+
+    Values are compared by 128-bit hashes, so long texts are never shuffled.
+    NaN counts as one value and -0.0 equals 0.0. A table without rows gives
+    zero counts.
+    """
+    cells, known = [], []
+    for k, field in enumerate(df.schema.fields, 1):
+        value, kind = F.col(f"`{field.name}`"), field.dataType.simpleString()
+        nan = F.isnan(value) if kind in ("double", "float") else F.lit(False)
+        if kind in ("double", "float"):
+            value = F.when(nan, F.lit(float("nan"))).otherwise(value + F.lit(0.0))
+        cells.append(F.struct(F.lit(k).alias("position"), value.isNull().alias("null"), F.coalesce(nan, F.lit(False)).alias("nan"), F.xxhash64(F.lit(1), value).alias("x"), F.xxhash64(F.lit(2), value).alias("y")))
+        known.append((field.name, k, kind.removesuffix("_ntz")))
+    values = df.select(F.explode(F.array(*cells)).alias("c")).groupBy("c.position", "c.null", "c.nan", "c.x", "c.y").agg(F.count("*").alias("n"))
+    counts = values.groupBy("position").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("null"), F.col("n")).otherwise(0)).alias("n_null"),
+        F.sum(F.when(F.col("nan"), F.col("n")).otherwise(0)).alias("n_nan"), F.count_if(~F.col("null")).alias("n_distinct"),
+    )
+    columns = df.sparkSession.createDataFrame(known, "column_name string, position int, column_type string")
+    return columns.join(counts, "position", "left").fillna(0).select("column_name", "position", "column_type", "n_rows", "n_null", "n_nan", "n_distinct")

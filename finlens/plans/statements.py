@@ -21,6 +21,7 @@ from finlens.operators.text import (
     classify_stance,
     clean_text,
     count_terms,
+    sentences,
     lexicon_score,
     lexicon_terms,
     mention_flags,
@@ -82,6 +83,27 @@ def statement_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_statements(spark, data_dir, sentiment=False).select(*SIGNAL_COLUMNS)
 
 
+def signal_passages(scored: DataFrame, terms: dict[str, list[str]]) -> DataFrame:
+    """Sentences of ``score_statements`` results that hold hawkish or dovish terms, with what each adds to the document's score.
+
+    ``driver_rank`` orders a document's sentences by the difference of both counts; ties share a rank.
+    """
+    parts = scored.select("doc_id", "word_count", F.posexplode(sentences(F.col("cleaned_text"))).alias("at", "sentence"))
+    counts = {f"{c}_count": count_terms(F.col("sentence"), terms.get(name, [])) for c, name in (("hawk", "hawkish"), ("dove", "dovish"))}
+    found = parts.withColumns(counts).where("hawk_count > 0 or dove_count > 0")
+    net = F.col("hawk_count") - F.col("dove_count")
+    order = Window.partitionBy("doc_id").orderBy(F.abs(net).desc())
+    return found.select(
+        "doc_id", (F.col("at") + 1).alias("sentence_no"), "sentence", "hawk_count", "dove_count",
+        (net / F.greatest("word_count", F.lit(1)) * 100).alias("contribution"), F.dense_rank().over(order).alias("driver_rank"),
+    )
+
+
+def statement_signal_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentences that drive each statement's hawk score, strongest first."""
+    return signal_passages(scored_statements(spark, data_dir, sentiment=False), _terms(spark, data_dir))
+
+
 def statement_rate_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = _texts(spark, data_dir).where(F.col("text").isNotNull())
     cleaned = texts.select("doc_id", clean_text(F.col("text")).alias("cleaned_text"))
