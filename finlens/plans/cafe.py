@@ -19,6 +19,9 @@ concentrates in one join partition.
 
 from __future__ import annotations
 
+import logging
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +34,13 @@ from finlens.functions.exprs import (
     round_half_even,
 )
 from finlens.operators.aggregates import value_shares
+from finlens.operators.forecasting import fit_series, forecast_days
 from finlens.operators.profiling import describe_categorical, profile_columns
+from finlens.session import materialize, work_dir
 from finlens.sources.tables import read_raw_csv, read_table, write_csv, write_table
 
+log = logging.getLogger(__name__)
+
 RAW_COLUMNS = (
     "transaction_id", "item", "quantity", "price_per_unit", "total_spent", "payment_method", "location",
     "transaction_date",
@@ -257,6 +264,51 @@ def cafe_location_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# --- revenue forecast -------------------------------------------------------------
+
+def forecast_revenue(sales: DataFrame, out_dir: str, days: int = 28) -> DataFrame:
+    """Forecast each item's daily revenue for the last ``days`` days of sales, as a test, and for as many days after them.
+
+    Test forecasts come from models fitted on the days before them, future ones from models fitted on all days. Below
+    ``out_dir``, ``models`` holds both, ``forecast`` the returned rows, and ``errors`` each item's mean absolute test
+    error beside that of its mean training revenue as a constant forecast. Items sold only in the test days are left out.
+    """
+    spark = sales.sparkSession
+    sold = sales.where("item is not null and transaction_date is not null")
+    daily = materialize(sold.groupBy("item", F.col("transaction_date").alias("date")).agg(F.coalesce(F.sum("total_spent"), F.lit(0.0)).alias("value")))
+    first, last = daily.agg(F.min("date"), F.max("date")).first()
+    if last is None:
+        return spark.createDataFrame([], "item string, date date, period string, actual double, forecast double")
+    trained = last - timedelta(days)
+    tested = fit_series(daily, "item", first, trained).withColumn("period", F.lit("test"))
+    future = fit_series(daily, "item", first, last).join(tested.select("item"), "item", "left_semi").withColumn("period", F.lit("future"))
+    write_table(tested.unionByName(future), f"{out_dir}/models")
+    models = spark.read.parquet(f"{out_dir}/models")
+
+    coming = forecast_days(models.where("period = 'future'"), last + timedelta(1), last + timedelta(days))
+    past = forecast_days(models.where("period = 'test'"), trained + timedelta(1), last).join(daily, ["item", "date"], "left")
+    rows = past.withColumn("actual", F.coalesce("value", F.lit(0.0))).unionByName(coming, allowMissingColumns=True)
+    write_table(rows.select("item", "date", "period", "actual", "forecast"), f"{out_dir}/forecast")
+    forecast = spark.read.parquet(f"{out_dir}/forecast")
+
+    n_days = (trained - first).days + 1
+    constant = daily.where(F.col("date") <= trained).groupBy("item").agg((F.sum("value") / n_days).alias("constant"))
+    errors = forecast.where("period = 'test'").join(constant, "item").groupBy("item").agg(
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("model_error"),
+        F.avg(F.abs(F.col("constant") - F.col("actual"))).alias("constant_error"),
+    )
+    write_table(errors, f"{out_dir}/errors")
+    model, constant = spark.read.parquet(f"{out_dir}/errors").agg(F.avg("model_error"), F.avg("constant_error")).first()
+    if model is not None:
+        log.info("Revenue forecast: mean absolute test error %.4f, constant forecast %.4f", model, constant)
+    return forecast
+
+
+def cafe_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's daily revenue: forecast and actual for the last 28 days, forecast for the next 28."""
+    return forecast_revenue(cleaned_sales(spark, data_dir), work_dir(spark, "revenue_forecast"))
+
+
 # --- DuckDB statements of the same results, used by the tests ---------------------
 
 CLEANED_SALES_SQL = """

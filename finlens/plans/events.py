@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from finlens.functions.exprs import div, round_half_even
 from finlens.functions.stats import correlation_p_value
 from finlens.operators.aggregates import distributed_quantiles
-from finlens.operators.indicators import merge_deliveries
+from finlens.operators.indicators import merge_deliveries, series_window
 from finlens.operators.ranking import prefix_sums
 from finlens.plans.statements import issuer_order, scored_statements
 from finlens.session import materialize
@@ -132,10 +132,11 @@ def _pearson(x: Column, y: Column) -> Column:
     )
 
 
-def correlation_tests(pairs: DataFrame, keys: Sequence[str], row_id: str = "doc_id", min_n: int = 5, places: int = 4) -> DataFrame:
+def correlation_tests(pairs: DataFrame, keys: Sequence[str], row_id: str = "doc_id", min_n: int = 5, places: int | None = 4) -> DataFrame:
     """Pearson and Spearman tests per group of complete (x, y) pairs with at
     least ``min_n`` pairs. Ranks are average ranks (ties share their mean
-    rank); both sides are ranked in one pass and rejoined by ``row_id``."""
+    rank); both sides are ranked in one pass and rejoined by ``row_id``. Results are
+    rounded to ``places`` decimals, or left as they are without it."""
     keys = list(keys)
     complete = pairs.where(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
     sides = complete.select(
@@ -154,10 +155,11 @@ def correlation_tests(pairs: DataFrame, keys: Sequence[str], row_id: str = "doc_
     ).where(F.col("n") >= min_n)
     stats = stats.withColumns({"_pp": correlation_p_value(F.col("_pr"), F.col("n")), "_sp": correlation_p_value(F.col("_sr"), F.col("n"))})
     sig = F.coalesce(F.col("_pp") < 0.05, F.lit(False)) | F.coalesce(F.col("_sp") < 0.05, F.lit(False))
+    shown = lambda c: F.col(c) if places is None else round_half_even(F.col(c), places)
     return stats.select(
         *keys, "n",
-        round_half_even(F.col("_pr"), places).alias("pearson_r"), round_half_even(F.col("_pp"), places).alias("pearson_p"),
-        round_half_even(F.col("_sr"), places).alias("spearman_r"), round_half_even(F.col("_sp"), places).alias("spearman_p"),
+        shown("_pr").alias("pearson_r"), shown("_pp").alias("pearson_p"),
+        shown("_sr").alias("spearman_r"), shown("_sp").alias("spearman_p"),
         sig.alias("significant_5pct"),
     )
 
@@ -180,6 +182,33 @@ def signal_return_correlation_screen(spark: SparkSession, data_dir: str) -> Data
     return tests.withColumn("abs_rank", F.dense_rank().over(w).cast("int"))
 
 
+def volatility_after(bars: DataFrame) -> DataFrame:
+    """Per asset and calendar ``day``: the volatility of the three returns that follow the first close on or after it.
+
+    That is their sample standard deviation, rounded to 10 decimals so that equal ones tie. Closes that are missing or
+    not above 0 are skipped. Days before an asset's first close, and days without three later closes, have no row.
+    """
+    w = series_window("asset", "date")
+    closes = bars.where((F.col("close") > 0) & ~F.isnan("close")).select(
+        "asset", "date", F.coalesce(F.date_add(F.lag("date").over(w), 1), F.col("date")).alias("since"),
+        *[F.lead("close", k).over(w).alias(f"p{k}") for k in range(4)],
+    ).where("p3 is not null")
+    returns = closes.select("*", *[(F.col(f"p{k}") / F.col(f"p{k - 1}") - 1).alias(f"r{k}") for k in (1, 2, 3)])
+    mean = (F.col("r1") + F.col("r2") + F.col("r3")) / 3
+    spread = F.sqrt(sum((F.col(f"r{k}") - mean) ** 2 for k in (1, 2, 3)) / 2)
+    return returns.select("asset", F.explode(F.sequence("since", "date")).alias("day"), F.round(spread, 10).alias("volatility"))
+
+
+def uncertainty_volatility_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether uncertain wording in a statement goes with higher volatility in the days after it, per benchmark asset."""
+    scored = scored_statements(spark, data_dir, sentiment=False).where("date is not null")
+    # Written once, so that each statement keeps its row number.
+    counted = materialize(scored.select("date", F.col("uncertainty_count").cast("double").alias("x"), F.monotonically_increasing_id().alias("row")))
+    after = volatility_after(_bars(spark, data_dir))
+    pairs = counted.join(after, F.col("date") == F.col("day")).select("asset", "row", "x", F.col("volatility").alias("y"))
+    return correlation_tests(pairs, ["asset"], row_id="row", places=None)
+
+
 def _lagged(events: DataFrame) -> DataFrame:
     docs = events.select("doc_id", "issuer", "date", "net_hawk_score").distinct()
     return docs.withColumn("lagged_hawk", F.lag("net_hawk_score").over(issuer_order())).select("doc_id", "lagged_hawk")

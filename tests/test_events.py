@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from finlens.functions.stats import correlation_p, t_two_sided_p
 from finlens.plans import events as E
+from finlens.plans import statements
 
 
 def test_t_tail_matches_published_tables():
@@ -96,3 +97,32 @@ def test_event_study_queries(spark, sf001):
     assert set(sr.asset) <= set(E.SURPRISE_ASSETS)
     lag = E.lagged_signal_correlation(spark, sf001).toPandas()
     assert (lag.n >= 5).all()
+
+
+def test_volatility_after_by_hand(spark):
+    day = lambda n: dt.date(2024, 3, n)
+    closes = [(day(1), 100.0), (day(4), 110.0), (day(5), None), (day(6), 99.0), (day(7), 0.0), (day(8), 99.0), (day(11), 120.0)]
+    bars = spark.createDataFrame([("A", d, c) for d, c in closes], "asset string, date date, close double")
+    got = {r.day: r.volatility for r in E.volatility_after(bars).collect()}
+    # Usable closes lie on days 1, 4, 6, 8 and 11.
+    first, second = np.std([0.1, -0.1, 0.0], ddof=1), np.std([-0.1, 0.0, 120 / 99 - 1], ddof=1)
+    assert set(got) == {day(1), day(2), day(3), day(4)}
+    assert np.isclose(got[day(1)], first, atol=1e-9) and all(np.isclose(got[day(n)], second, atol=1e-9) for n in (2, 3, 4))
+
+
+def test_uncertainty_volatility_link_matches_pandas(spark, sf001):
+    got = E.uncertainty_volatility_link(spark, sf001).toPandas().set_index("asset")
+    docs = statements.statement_signals(spark, sf001).select("date", "uncertainty_count").toPandas().dropna(subset=["date"])
+    bars = E._bars(spark, sf001).select("asset", "date", "close").toPandas()
+    assert len(got) == 4
+    for asset, g in bars[bars.close > 0].groupby("asset"):
+        g, pairs = g.sort_values("date").reset_index(drop=True), []
+        for date, count in zip(docs.date, docs.uncertainty_count):
+            at = int(np.searchsorted(g.date.values, date))
+            if date >= g.date[0] and at + 3 < len(g):
+                pairs.append((count, round(g.close[at:at + 4].pct_change().dropna().std(), 10)))
+        x, y = map(pd.Series, zip(*pairs))
+        row = got.loc[asset]
+        assert row.n == len(pairs)
+        assert np.isclose(row.pearson_r, x.corr(y)) and np.isclose(row.spearman_r, x.rank().corr(y.rank()))
+        assert row.significant_5pct == (min(row.pearson_p, row.spearman_p) < 0.05)
