@@ -49,6 +49,8 @@ LEFT_OUT_NAMES = frozenset(
 )
 #: Words that may stand beside those in one name, as in ``comment-list``; ``no-sidebar`` marks nothing.
 PLAIN_NAMES = frozenset("area bar block body box item items link links list posts section site slot".split())
+#: Words that say the named part lies elsewhere, as in ``no-sidebar``.
+ELSEWHERE = frozenset("has no with without".split())
 #: Elements that are never left out themselves.
 KEPT = frozenset("html body main article".split())
 #: Elements and names whose text can outgrow a short article.
@@ -85,13 +87,13 @@ class Page:
         self.skip = self._left_out(named)
 
     @staticmethod
-    def _marks(attributes: str) -> set[str]:
-        """Words of LEFT_OUT_NAMES in those classes, ids and roles that say nothing else."""
+    def _marks(attributes: str, partly: bool = False) -> set[str]:
+        """Words of LEFT_OUT_NAMES in those classes, ids and roles that say nothing else, or with ``partly`` in any, as in ``main-menu``."""
         found = set()
         for m in _NAMES.findall(attributes):
             for name in "".join(m).lower().split():
                 parts = {p for p in re.split(r"[\d_-]+", name) if p}
-                if parts <= LEFT_OUT_NAMES | PLAIN_NAMES:
+                if parts <= LEFT_OUT_NAMES | PLAIN_NAMES or partly and not parts & ELSEWHERE:
                     found |= parts & LEFT_OUT_NAMES
         return found
 
@@ -107,7 +109,8 @@ class Page:
         """Per text, whether it stands in an element that is left out.
 
         An element stays if it holds most of the page's running text, or an
-        article that is no mere teaser beside the page's longest one.
+        article that is no mere teaser beside the page's longest one. One whose
+        name only partly marks it goes if it is a block with little of that text.
         """
         linked = self._depths((a, b) for a, b in self.close.items() if self.tags[a][0] in LINKS)
         upto = [0, *accumulate(0 if depth else n for n, depth in zip(self.words, linked))]
@@ -125,14 +128,16 @@ class Page:
             if name in KEPT:
                 return False
             marks = self._marks(named[a]) if a in named else set()
+            partly = not marks and a in named and name not in INLINE and bool(self._marks(named[a], partly=True))
             before = bisect_left(starts, a)
             in_article = before > 0 and last_end[before - 1] > b
-            if not (marks or name in LEFT_OUT or name == "header" and not in_article):
+            certain = marks or name in LEFT_OUT or name == "header" and not in_article
+            if not (certain or partly):
                 return False
             after = bisect_right(story_starts, a)
             if after < len(stories) and first_end[after] < b:
                 return False
-            share = 0.9 if name in OFTEN_LONG or marks & OFTEN_LONG else 0.5
+            share = 0.25 if not certain else 0.9 if name in OFTEN_LONG or marks & OFTEN_LONG else 0.5
             return size(a, b) <= share * upto[-1]
 
         return [depth > 0 for depth in self._depths((a, b) for a, b in self.close.items() if leaves(a, b))]

@@ -82,3 +82,14 @@ def test_what_stands_beside_a_story_is_left_out_even_if_longer():
     for beside in (f"<div id='comments'>{talk}</div>", f"<div class='comments-area'><article class='comment-body'>{talk}</article></div>", teasers, links):
         assert main_text(f"<body><div>{STORY}</div>{beside}</body>", {}) == SAID
         assert main_text(f"<body><article>{STORY}</article>{beside}</body>", {}) == SAID
+
+
+@pytest.mark.parametrize("name, text", [("ad-slot-top", "Buy it now."), ("main-menu", "Home News"), ("newsletter-signup", "Get our letter."), ("left-sidebar", "See also this.")])
+def test_blocks_with_a_partly_telling_name_go_if_they_are_small(name, text):
+    beside = f"<div class='{name}'><p>{text}</p></div>"
+    assert main_text(f"<body><article>{beside}{STORY}</article></body>", {}) == SAID
+    assert main_text(f"<body><div>{STORY}{beside}</div></body>", {}) == SAID
+    # The same name around the story, on a word of it, or as a layout that has such a part.
+    assert main_text(f"<body><div class='{name}'>{STORY}</div></body>", {}) == SAID
+    assert main_text(f"<body><div>{STORY.replace('<b>', f'<b class={name!r}>')}</div></body>", {}) == SAID
+    assert main_text(f"<body><div>{STORY.replace('<p>Be.', f'<p class={chr(39)}with-{name}{chr(39)}>Be.')}</div></body>", {}) == SAID
