@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finlens.llm.expressions import free_name
 from finlens.llm.tables import written
 
 
@@ -62,12 +63,12 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     a source without a rate is left out. Rows that repeat an id draw the same
     number of copies.
     """
+    name, steps, draw, copies, place = (free_name(docs, x) for x in ("rated_source", "steps", "draw", "copies", "place"))
     # One row per source, written so that Spark knows its size when it plans the join.
-    steps = written(rates.select(F.col("source").alias("_source"), F.pandas_udf(_steps, "array<double>")("rate").alias("_steps")), "source_rates")
+    rated = written(rates.select(F.col("source").alias(name), F.pandas_udf(_steps, "array<double>")("rate").alias(steps)), "source_rates")
     drawn = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
-    copies = F.size(F.filter("_steps", lambda p: p <= F.col("_drawn"))).alias("_copies")
+    n_copies = F.size(F.filter(steps, lambda p: p <= F.col(draw))).alias(copies)
     keep = [c for c in docs.columns if c.lower() != "copy_no"]
-    counted = docs.select(*keep, drawn.alias("_drawn")).join(steps, F.col("source").eqNullSafe(F.col("_source"))).select(*keep, copies)
-    repeated = counted.where("_copies > 0").select(*keep, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("copy_no"))
-    place = F.xxhash64("doc_id", "copy_no", F.lit(seed + 1))
-    return repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
+    counted = docs.select(*keep, drawn.alias(draw)).join(rated, F.col("source").eqNullSafe(F.col(name))).select(*keep, n_copies)
+    repeated = counted.where(F.col(copies) > 0).select(*keep, F.explode(F.sequence(F.lit(0), F.col(copies) - 1)).alias("copy_no"))
+    return repeated.withColumn(place, F.xxhash64("doc_id", "copy_no", F.lit(seed + 1))).repartition(place).sortWithinPartitions(place).drop(place)

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finlens.llm.expressions import SPACES, bind, positions, words_of
+from finlens.llm.expressions import SPACES, bind, free_name, positions, words_of
 from finlens.llm.tables import written
 
 SYMBOLS = "#*$%&|<>"
@@ -48,15 +48,16 @@ def text_measures(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, SPACES, "")) > 0)
     by_words = bind(words_of(text), lambda w: F.struct(F.size(w).alias("n"), _repeated_words(w).alias("repeated")))
     by_lines = bind(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct")))
-    measured = docs.withColumns({"_words": by_words, "_lines": by_lines})
+    words, found = free_name(docs, "words"), free_name(docs, "lines")
+    measured = docs.withColumns({words: by_words, found: by_lines})
     return measured.withColumns({
-        "n_words": F.col("_words.n").cast("long"),
+        "n_words": F.col(words)["n"].cast("long"),
         "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
         "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
-        "n_lines": F.col("_lines.n").cast("long"),
-        "n_dup_lines": (F.col("_lines.n") - F.col("_lines.distinct")).cast("long"),
-        "n_repeat_words": F.col("_words.repeated").cast("long"),
-    }).drop("_words", "_lines")
+        "n_lines": F.col(found)["n"].cast("long"),
+        "n_dup_lines": (F.col(found)["n"] - F.col(found)["distinct"]).cast("long"),
+        "n_repeat_words": F.col(words)["repeated"].cast("long"),
+    }).drop(words, found)
 
 
 def default_rules() -> dict[str, Column]:

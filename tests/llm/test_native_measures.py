@@ -86,3 +86,9 @@ def test_sketches_of_short_texts(spark):
     pairs = df.select(likeness(sketch(F.col("a")), sketch(F.col("b"))).alias("x"), F.size(sketch(F.col("a"))).alias("n")).collect()
     assert [(r.x, r.n) for r in pairs] == [(1, 1), (1, 0), (0, 1), (0, 1)]
     assert hashlib.sha256(b"").hexdigest() == df.select(F.sha2(F.lit(""), 256)).first()[0]
+
+
+def test_measures_keep_columns_named_like_their_own(spark):
+    docs = spark.createDataFrame([(1, "a b", "w", "l", "x", "y")], "doc_id long, text string, words string, lines string, _words string, _lines string")
+    row = text_measures(docs).first()
+    assert (row.words, row.lines, row._words, row._lines, row.n_words, row.n_lines) == ("w", "l", "x", "y", 2, 1)

@@ -76,3 +76,10 @@ def test_mixture_reaches_target_weights(spark):
 def test_mixture_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, source string")
     assert mix_sources(docs, source_rates(docs)).count() == 0
+
+
+def test_mixture_keeps_columns_named_like_its_own(spark):
+    names = ["rated_source", "steps", "draw", "copies", "place", "_source", "_steps"]
+    docs = spark.range(50).selectExpr("id as doc_id", "'a' as source", *[f"id as {n}" for n in names])
+    rows = mix_sources(docs, source_rates(docs)).collect()
+    assert rows and all(r[n] == r.doc_id for r in rows for n in names)
