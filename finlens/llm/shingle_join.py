@@ -99,7 +99,7 @@ def _nodes(leaves: DataFrame, level: Column, parent: Column) -> DataFrame:
     """Nodes of one level with the OR of the bitmaps below them."""
     return leaves.groupBy(level.alias("key"), parent.alias("parent")).agg(
         F.min("smallest").alias("smallest"), F.max("largest").alias("largest"), F.max("spare").alias("spare"),
-        F.min("low_root").alias("low_root"), F.max("high_root").alias("high_root"), *[F.bit_or(c).alias(c) for c in _BITS],
+        F.min("low_root").alias("low_root"), F.max("high_root").alias("high_root"), F.count("*").alias("members"), *[F.bit_or(c).alias(c) for c in _BITS],
     )
 
 
@@ -114,7 +114,7 @@ def tree_pairs(placed: DataFrame, percent: int) -> DataFrame:
     leaves = placed.withColumns({"smallest": F.col("n"), "largest": F.col("n"), "low_root": F.col("root"), "high_root": F.col("root")})
     size_class = F.floor(F.log("n") / F.log(F.lit(100 / percent)))
     upper, lower = F.xxhash64("band", size_class), F.xxhash64("band", size_class, "group")
-    levels = [_nodes(leaves, upper, F.col("band")), _nodes(leaves, lower, upper), leaves.select(F.col("node").alias("key"), lower.alias("parent"), "smallest", "largest", "spare", "low_root", "high_root", "band", "bands", *_BITS)]
+    levels = [_nodes(leaves, upper, F.col("band")), _nodes(leaves, lower, upper), leaves.select(F.col("node").alias("key"), lower.alias("parent"), "smallest", "largest", "spare", "low_root", "high_root", F.lit(1).cast("long").alias("members"), "band", "bands", *_BITS)]
     pairs = leaves.select(F.col("band").alias("a"), F.col("band").alias("b")).distinct()
     for k, nodes in enumerate(levels):
         x, y = nodes.alias("x"), nodes.alias("y")
@@ -124,7 +124,9 @@ def tree_pairs(placed: DataFrame, percent: int) -> DataFrame:
         # Members that share several buckets meet in the first of them.
         here = F.col("x.band") == F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0)) if k == 2 else F.lit(True)
         met = pairs.join(x, F.col("a") == F.col("x.parent")).join(y, (F.col("b") == F.col("y.parent")) & once & ~linked & _may_link("x", "y", percent) & here)
-        pairs = written(met.select(F.col("x.key").alias("a"), F.col("y.key").alias("b")), "node_pairs")
+        # The next level opens a first, so a is the smaller node: a large one is not laid out for each small partner.
+        one, other = F.struct("x.members", "x.key"), F.struct("y.members", "y.key")
+        pairs = written(met.select(F.least(one, other)["key"].alias("a"), F.greatest(one, other)["key"].alias("b")), "node_pairs")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
 
 
