@@ -1,97 +1,85 @@
 """Pairwise-complete Pearson correlation between many series.
 
 Series are in long form ``(obs, item, value)``, e.g. (date, asset, return).
-Rather than self-joining on the observation key, which would emit one row
-per pair of items per observation, each task folds its observations into
-per-pair sums with matrix products (a Gram matrix restricted to observed
-pairs) and Spark adds the partial sums per pair. Intermediate size is
-``tasks x pairs`` instead of ``observations x pairs``.
+Each series becomes one row and belongs to one block of items. Every pair of
+blocks is one group of Spark's, which turns its two blocks into matrices and
+gets all sums of their pairs from matrix products. So a task holds two blocks,
+however many items there are, and each pair is finished where it is made.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_SUMS = T.StructType(
-    [
-        T.StructField("grp", T.StringType()),
-        T.StructField("item_a", T.StringType()),
-        T.StructField("item_b", T.StringType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("sx", T.DoubleType()),
-        T.StructField("sy", T.DoubleType()),
-        T.StructField("sxx", T.DoubleType()),
-        T.StructField("syy", T.DoubleType()),
-        T.StructField("sxy", T.DoubleType()),
-    ]
-)
+from finlens.session import materialize
 
+#: Items per block; two blocks over ten years of days take about 150 MB.
+BLOCK = 1000
 
-def _gram_sums(grp, lists) -> pd.DataFrame:
-    obs_ids = np.repeat(np.arange(len(lists)), [len(xs) for xs in lists])
-    flat = [v for xs in lists for v in xs]
-    pdf = pd.DataFrame({"_obs": obs_ids, "_item": [v["_item"] for v in flat], "_val": [v["_val"] for v in flat]})
-    wide = pdf.pivot_table(index="_obs", columns="_item", values="_val", aggfunc="first")
-    items = [str(c) for c in wide.columns]
-    x = wide.to_numpy(dtype="float64")
-    m = (~np.isnan(x)).astype("float64")
-    x0 = np.where(m > 0, x, 0.0)
-    n = m.T @ m
-    sx = x0.T @ m  # sum of a's values where b is present
-    sxx = (x0 * x0).T @ m
-    sxy = x0.T @ x0
-    ia, ib = np.nonzero(n > 0)
-    return pd.DataFrame(
-        {
-            "grp": grp,
-            "item_a": [items[i] for i in ia],
-            "item_b": [items[j] for j in ib],
-            "n": n[ia, ib].astype("int64"),
-            "sx": sx[ia, ib],
-            "sy": sx[ib, ia],
-            "sxx": sxx[ia, ib],
-            "syy": sxx[ib, ia],
-            "sxy": sxy[ia, ib],
-        }
-    )
 
+def _matrices(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Values (observations x items, 0 where missing), and 1 where there is one."""
+    seen = rows["_obs"].combine_chunks()
+    obs = pc.dictionary_encode(seen.flatten())
+    item = np.repeat(np.arange(len(rows)), pc.list_value_length(seen).to_numpy())
+    x = np.zeros((len(obs.dictionary), len(rows)))
+    there = np.zeros_like(x)
+    x[obs.indices.to_numpy(), item] = rows["_val"].combine_chunks().flatten().to_numpy()
+    there[obs.indices.to_numpy(), item] = 1.0
+    return x, there
 
-def _pair_sums(batches):
-    for rows in batches:
-        if rows.empty:
-            continue
-        for grp, part in rows.groupby("_grp", dropna=False, sort=False):
-            yield _gram_sums(None if pd.isna(grp) else str(grp), list(part["_xs"]))
 
+def _correlations(x, there, left, right) -> tuple[np.ndarray, np.ndarray]:
+    """Common observations and r (NaN if undefined) of the items ``left`` against ``right``."""
+    a, b, in_a, in_b = x[:, left], x[:, right], there[:, left], there[:, right]
+    n, sxy = in_a.T @ in_b, a.T @ b
+    sx, sy = a.T @ in_b, in_a.T @ b
+    sxx, syy = (a * a).T @ in_b, in_a.T @ (b * b)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        vx, vy = sxx - sx * sx / n, syy - sy * sy / n
+        r = np.clip((sxy - sx * sy / n) / np.sqrt(vx * vy), -1.0, 1.0)
+    # Sums of squares from raw moments can come out a hair off zero.
+    return n, np.where((n >= 2) & (vx > 1e-12 * sxx) & (vy > 1e-12 * syy), r, np.nan)
 
-def pairwise_correlation(df: DataFrame, obs: str, item: str, value: str, by: str | None = None) -> DataFrame:
+
+def _block_pair(rows: pa.Table) -> pa.Table:
+    low, high = rows["_a"][0].as_py(), rows["_b"][0].as_py()
+    own = rows["_own"].to_numpy()
+    left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+    n, r = _correlations(*_matrices(rows), left, right)
+    if low == high:
+        np.fill_diagonal(r, np.where(np.isnan(r.diagonal()), np.nan, 1.0))
+    i, j = np.nonzero(n > 0)
+    a, b = (rows["_item"].take(pa.array(k)) for k in (left[i], right[j]))
+    found = [pa.array(n[i, j].astype(np.int64)), pa.array(r[i, j], from_pandas=True)]
+    names = ["grp", "item_a", "item_b", "n_obs", "r"]
+    grp = pa.repeat(rows["_grp"][0], len(i))
+    out = pa.table([grp, a, b, *found], names=names)
+    return out if low == high else pa.concat_tables([out, pa.table([grp, b, a, *found], names=names)])
+
+
+def pairwise_correlation(df: DataFrame, obs: str, item: str, value: str, by: str | None = None, block: int = BLOCK) -> DataFrame:
     """One row per ordered pair (item_a, item_b), optionally per group ``by``,
     with ``n_obs`` common observations and Pearson ``r`` (null with fewer than
     two or a constant side).
 
-    The values of one observation are gathered into one row first, so a
-    batch never splits an observation; each task then emits at most one row
-    per pair and group.
+    A series must fit in one row, as one value per calendar day does.
     """
     grp = F.col(by).cast("string") if by else F.lit(None).cast("string")
     base = df.select(
         grp.alias("_grp"), F.col(obs).alias("_obs"), F.col(item).cast("string").alias("_item"),
         F.col(value).cast("double").alias("_val"),
-    ).where(F.col("_val").isNotNull() & ~F.isnan("_val"))
-    per_obs = base.groupBy("_grp", "_obs").agg(F.collect_list(F.struct("_item", "_val")).alias("_xs"))
-    parts = per_obs.select("_grp", "_xs").mapInPandas(_pair_sums, schema=_SUMS)
-    sums = parts.groupBy("grp", "item_a", "item_b").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
-    n = F.col("n").cast("double")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    # Sums of squares from raw moments can come out a hair below zero.
-    r = F.try_divide(cov, F.sqrt(vx * vy))
-    ok = (F.col("n") >= 2) & (vx > 1e-12 * F.col("sxx")) & (vy > 1e-12 * F.col("syy"))
-    r = F.when(ok & (F.col("item_a") == F.col("item_b")), F.lit(1.0)).when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
-    out = sums.select("grp", "item_a", "item_b", F.col("n").alias("n_obs"), r.alias("r"))
+    ).where(F.col("_item").isNotNull() & F.col("_val").isNotNull() & ~F.isnan("_val"))
+    lists = base.groupBy("_grp", "_item").agg(F.collect_list(F.struct("_obs", "_val")).alias("_xs"))
+    series = materialize(lists.select("_grp", "_item", "_xs._obs", "_xs._val"))
+    most = series.groupBy("_grp").count().agg(F.max("count")).first()[0] or 0
+    blocks = max(1, -(-most // block))
+    own = F.pmod(F.xxhash64("_item"), F.lit(blocks)).cast("int")
+    dealt = series.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    pairs = dealt.select("_grp", "_item", "_obs", "_val", "_own", F.least("_own", "_other").alias("_a"), F.greatest("_own", "_other").alias("_b"))
+    out = pairs.groupBy("_grp", "_a", "_b").applyInArrow(_block_pair, "grp string, item_a string, item_b string, n_obs long, r double")
     return out.withColumnRenamed("grp", by) if by else out.drop("grp")

@@ -8,6 +8,7 @@ from helpers import assert_frames_match
 from pyspark.sql import functions as F
 
 from finlens.operators import indicators as I
+from finlens.operators.correlation import pairwise_correlation
 from finlens.plans import markets as M
 
 
@@ -270,3 +271,21 @@ def test_oversold_rebound_and_phase_beta_match_pandas(spark, sf001):
     for key, (n, beta) in want.items():
         assert rows[key][0] == n and (np.isnan(beta) or abs(rows[key][1] - beta) < 1e-8), key
     assert all(b is None or abs(b - 1) < 1e-12 for (a, _), (_, b) in rows.items() if a == "CX.MAJOR")
+
+
+def test_correlation_over_many_blocks_matches_pandas(spark):
+    # Made-up series with gaps, a constant one and one that is never seen together with another.
+    rng = np.random.default_rng(4)
+    wide = pd.DataFrame(rng.normal(size=(60, 12)), columns=[f"s{k:02}" for k in range(12)])
+    wide = wide.mask(rng.random(wide.shape) < 0.3).assign(flat=1.0, early=np.where(np.arange(60) < 5, 1.0 * np.arange(60), np.nan))
+    wide.loc[wide.index < 5, "s00"] = np.nan
+    long = wide.reset_index(names="day").melt("day", var_name="item", value_name="v").dropna()
+    got = pairwise_correlation(spark.createDataFrame(long), "day", "item", "v", block=3).toPandas()
+    assert not got.duplicated(["item_a", "item_b"]).any()
+    there = wide.notna().astype(int)
+    n = (there.T @ there).stack()
+    assert got.set_index(["item_a", "item_b"]).n_obs.sort_index().to_dict() == n[n > 0].sort_index().to_dict()
+    expected = wide.corr(min_periods=2)
+    for row in got.itertuples():
+        e = expected.loc[row.item_a, row.item_b]
+        assert (np.isnan(e) and np.isnan(row.r)) or abs(e - row.r) < 1e-9, row
