@@ -289,3 +289,9 @@ def test_correlation_over_many_blocks_matches_pandas(spark):
     for row in got.itertuples():
         e = expected.loc[row.item_a, row.item_b]
         assert (np.isnan(e) and np.isnan(row.r)) or abs(e - row.r) < 1e-9, row
+
+
+def test_asset_correlation_is_the_same_for_any_block_size(spark, sf001, monkeypatch):
+    whole = M.asset_return_correlation(spark, sf001)
+    monkeypatch.setattr(M, "pairwise_correlation", lambda *args, **named: pairwise_correlation(*args, **named, block=3))
+    assert_frames_match(M.asset_return_correlation(spark, sf001), whole.toPandas())
