@@ -1,55 +1,67 @@
 """Column profiles of any table.
 
-All three profiles go through one table of (column, value, count): the
-table is unpivoted and counted per distinct value with partial aggregation,
-so low-cardinality columns collapse map-side and no column is ever held in
-one task.
+The profiles go through one table of (column, value, count): the table is
+unpivoted and counted per distinct value with partial aggregation, so
+low-cardinality columns collapse map-side and no column is ever held in one
+task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finlens.operators.aggregates import distributed_quantiles
 
 
-def value_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """(column_name, value, _cnt) per column and distinct value, nulls included;
-    values compared as text."""
-    cols = list(cols or df.columns)
-    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], cols, "column_name", "value")
-    return long.groupBy("column_name", "value").agg(F.count("*").alias("_cnt"))
+def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(at, value, _cnt) per column and distinct value, nulls included; ``at``
+    is the column's place in ``cols``, values are compared as text."""
+    cells = [F.struct(F.lit(k).alias("at"), F.col(c).cast("string").alias("value")) for k, c in enumerate(cols)]
+    return df.select(F.inline(F.array(*cells))).groupBy("at", "value").agg(F.count("*").alias("_cnt"))
+
+
+def _per_column(counts: DataFrame, cols: Sequence[str], measures: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """One row per column with rows in ``counts``; each measure takes the condition that a row belongs to the column.
+
+    All columns are measured in one ungrouped aggregate: it keeps one row per
+    task, where grouping by column would sort all distinct values.
+    """
+    rows = [
+        F.struct(F.lit(c).alias("column_name"), F.count_if(F.col("at") == k).alias("_values"), *[m(F.col("at") == k).alias(n) for n, m in measures.items()])
+        for k, c in enumerate(cols)
+    ]
+    return counts.agg(F.array(*rows).alias("rows")).select(F.inline("rows")).where("_values > 0").drop("_values")
 
 
 def profile_columns(df: DataFrame, cols: Sequence[str] | None = None, sentinels: Sequence[str] = ("ERROR", "UNKNOWN")) -> DataFrame:
     """Per column: rows, nulls, empty strings, each sentinel token and distinct
     non-null values."""
-    vc = value_counts(df, cols)
+    cols = list(cols or df.columns)
     v, c = F.col("value"), F.col("_cnt")
-    sentinel_cols = [F.coalesce(F.sum(F.when(v == s, c)), F.lit(0)).alias(f"n_{s.lower()}") for s in sentinels]
-    return vc.groupBy("column_name").agg(
-        F.sum(c).alias("n_rows"),
-        F.coalesce(F.sum(F.when(v.isNull(), c)), F.lit(0)).alias("n_null"),
-        F.coalesce(F.sum(F.when(v == "", c)), F.lit(0)).alias("n_empty"),
-        *sentinel_cols,
-        F.count(v).alias("n_distinct"),
-    )
+
+    def rows_where(condition: Column) -> Callable[[Column], Column]:
+        return lambda own: F.coalesce(F.sum(F.when(own & condition, c)), F.lit(0))
+
+    measures = {"n_rows": rows_where(F.lit(True)), "n_null": rows_where(v.isNull()), "n_empty": rows_where(v == "")}
+    measures |= {f"n_{s.lower()}": rows_where(v == s) for s in sentinels}
+    return _per_column(value_counts(df, cols), cols, measures | {"n_distinct": lambda own: F.count_if(own & v.isNotNull())})
 
 
 def describe_categorical(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per column: non-null count, distinct count, most frequent value (ties to
     the smallest in binary order) and its frequency."""
-    vc = value_counts(df, cols).where(F.col("value").isNotNull())
+    cols = list(cols or df.columns)
+    counts = value_counts(df, cols).where(F.col("value").isNotNull())
     c = F.col("_cnt")
-    return vc.groupBy("column_name").agg(
-        F.sum(c).alias("count"),
-        F.count("value").alias("unique"),
-        F.min_by(F.col("value"), F.struct((-c).alias("_neg"), F.col("value"))).alias("top"),
-        F.max(c).alias("freq"),
-    )
+    return _per_column(counts, cols, {
+        "count": lambda own: F.sum(F.when(own, c)),
+        "unique": F.count_if,
+        "top": lambda own: F.min(F.when(own, F.struct((-c).alias("_neg"), F.col("value"))))["value"],
+        "freq": lambda own: F.max(F.when(own, c)),
+    })
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 import pytest
 from helpers import assert_frames_match, duck
 
+from finlens.operators.profiling import describe_categorical
 from finlens.plans import cafe as C
 
 CASES = [
@@ -60,3 +61,10 @@ def test_cleaning_job_writes_table_csv_and_summary(spark, sf001, tmp_out):
     assert spark.read.option("header", True).csv(f"{tmp_out}/cafe_sales_clean_csv").count() == raw.count()
     expected = C.cafe_cleaning_summary(spark, sf001).collect()[0]
     assert summary.asDict() == expected.asDict()
+
+
+def test_column_summary_never_sorts_the_distinct_values(spark):
+    rows = spark.range(100).selectExpr("cast(id as string) as a", "cast(id % 3 as string) as b", "cast(null as string) as c")
+    summary = describe_categorical(rows)
+    assert "Sort " not in summary._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, summary.collect())) == [("a", 100, 100, "0", 1), ("b", 100, 3, "0", 34)]
