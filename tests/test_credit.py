@@ -121,3 +121,13 @@ def test_class_weights(spark, sf001):
     n0, n1 = w.loc[0, "n_rows"], w.loc[1, "n_rows"]
     assert abs(w.loc[1, "balanced_weight"] - (n0 + n1) / (2 * n1)) < 1e-12 and abs(w.loc[1, "pos_weight"] - n0 / n1) < 1e-12
     assert w.loc[0, "pos_weight"] == 1.0
+
+
+def test_accounts_meet_their_split_before_they_become_long(spark):
+    features = spark.createDataFrame([(1, 2.0, None), (2, 4.0, 1.0)], "id long, a double, b double")
+    split = spark.createDataFrame([(1, "train"), (2, "test")], "id long, split string")
+    stats = spark.createDataFrame([("a", 2.0, 1.0), ("b", 0.0, 2.0)], "feature string, mean double, std double")
+    scaled = C.scale_long(features, split, stats, ["a", "b"])
+    assert "Join" in scaled._jdf.queryExecution().optimizedPlan().toString().split("Expand")[1]
+    got = {(r.id, r.split, r.feature): r.value for r in scaled.collect()}
+    assert got == {(1, "train", "a"): 0.0, (1, "train", "b"): None, (2, "test", "a"): 2.0, (2, "test", "b"): 0.5}
