@@ -9,6 +9,7 @@ task.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,30 @@ from pyspark.sql import functions as F
 from finlens.operators.aggregates import distributed_quantiles
 
 
+#: Distinct values that a task may remember before a column's values are dealt out uncounted.
+MANY = 500_000
+#: Parts beyond this many would be sorted in memory on their way.
+MOST_PARTS = 200
+
+
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(at, value, _cnt) per column and distinct value, nulls included; ``at``
-    is the column's place in ``cols``, values are compared as text."""
-    cells = [F.struct(F.lit(k).alias("at"), F.col(c).cast("string").alias("value")) for k, c in enumerate(cols)]
-    return df.select(F.inline(F.array(*cells))).groupBy("at", "value").agg(F.count("*").alias("_cnt"))
+    is the column's place in ``cols``, values are compared as text.
+
+    Counting where the rows lie makes a task remember every distinct value it
+    meets. Columns with very many are dealt by value first, so that a task's
+    share of them does not depend on the size of files.
+    """
+    values = [F.col(c).cast("string") for c in cols]
+    distinct = df.agg(*[F.approx_count_distinct(v) for v in values]).first()
+
+    def counts(places: list[int], parts: int = 0) -> DataFrame:
+        cells = df.select(F.inline(F.array(*[F.struct(F.lit(k).alias("at"), values[k].alias("value")) for k in places])))
+        return (cells.repartition(parts, "at", "value") if parts else cells).groupBy("at", "value").agg(F.count("*").alias("_cnt"))
+
+    few, many = ([k for k, n in enumerate(distinct) if (n > MANY) == large] for large in (False, True))
+    dealt = [counts(many, min(MOST_PARTS, 1 + sum(distinct[k] for k in many) // MANY))] if many else []
+    return reduce(DataFrame.union, [counts(few), *dealt] if few else dealt)
 
 
 def _per_column(counts: DataFrame, cols: Sequence[str], measures: dict[str, Callable[[Column], Column]]) -> DataFrame:

@@ -1,7 +1,8 @@
 import pytest
 from helpers import assert_frames_match, duck
 
-from finlens.operators.profiling import describe_categorical
+from finlens.operators import profiling
+from finlens.operators.profiling import describe_categorical, value_counts
 from finlens.plans import cafe as C
 
 CASES = [
@@ -68,3 +69,13 @@ def test_column_summary_never_sorts_the_distinct_values(spark):
     summary = describe_categorical(rows)
     assert "Sort " not in summary._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, summary.collect())) == [("a", 100, 100, "0", 1), ("b", 100, 3, "0", 34)]
+
+
+def test_values_are_counted_alike_where_a_column_has_very_many(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("cast(id as string) a", "if(id % 3 = 0, null, cast(id % 5 as string)) b")
+    plain = {tuple(r) for r in value_counts(rows, ["a", "b"]).collect()}
+    monkeypatch.setattr(profiling, "MANY", 50)
+    dealt = value_counts(rows, ["a", "b"])
+    assert {tuple(r) for r in dealt.collect()} == plain and dealt.count() == 306
+    # Values of the first column move before they are counted.
+    assert "RepartitionByExpression" in dealt._jdf.queryExecution().optimizedPlan().toString()
