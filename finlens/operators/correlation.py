@@ -2,9 +2,9 @@
 
 Series are in long form ``(obs, item, value)``, e.g. (date, asset, return).
 Each series becomes one row and belongs to one block of items. Every pair of
-blocks is one group of Spark's, which turns its two blocks into matrices and
-gets all sums of their pairs from matrix products. So a task holds two blocks,
-however many items there are, and each pair is finished where it is made.
+blocks is one group of Spark's, which gets all sums of its pairs from matrix
+products, a stretch of observations at a time. So a task holds the series of two
+blocks, however many items there are, and each pair is finished where it is made.
 """
 
 from __future__ import annotations
@@ -17,28 +17,27 @@ from pyspark.sql import functions as F
 
 from finlens.session import materialize
 
-#: Items per block; two blocks over ten years of days take about 150 MB.
-BLOCK = 1000
+#: Items per block; two blocks over ten years of days take about 50 MB.
+BLOCK = 500
+#: Observations that are turned into matrices together.
+STRETCH = 512
 
 
-def _matrices(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Values (observations x items, 0 where missing), and 1 where there is one."""
-    seen = rows["_obs"].combine_chunks()
-    obs = pc.dictionary_encode(seen.flatten())
-    item = np.repeat(np.arange(len(rows)), pc.list_value_length(seen).to_numpy())
-    x = np.zeros((len(obs.dictionary), len(rows)))
-    there = np.zeros_like(x)
-    x[obs.indices.to_numpy(), item] = rows["_val"].combine_chunks().flatten().to_numpy()
-    there[obs.indices.to_numpy(), item] = 1.0
-    return x, there
-
-
-def _correlations(x, there, left, right) -> tuple[np.ndarray, np.ndarray]:
+def _correlations(rows: pa.Table, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Common observations and r (NaN if undefined) of the items ``left`` against ``right``."""
-    a, b, in_a, in_b = x[:, left], x[:, right], there[:, left], there[:, right]
-    n, sxy = in_a.T @ in_b, a.T @ b
-    sx, sy = a.T @ in_b, in_a.T @ b
-    sxx, syy = (a * a).T @ in_b, in_a.T @ (b * b)
+    seen = rows["_obs"].combine_chunks()
+    at = pc.dictionary_encode(seen.flatten()).indices.to_numpy()
+    item = np.repeat(np.arange(len(rows), dtype=np.int32), pc.list_value_length(seen).to_numpy())
+    value = rows["_val"].combine_chunks().flatten().to_numpy()
+    n, sxy, sx, sy, sxx, syy = np.zeros((6, len(left), len(right)))
+    for start in range(0, int(at.max(initial=-1)) + 1, STRETCH):
+        here = np.flatnonzero((at >= start) & (at < start + STRETCH))
+        x, there = np.zeros((2, STRETCH, len(rows)))
+        x[at[here] - start, item[here]] = value[here]
+        there[at[here] - start, item[here]] = 1.0
+        a, b, in_a, in_b = x[:, left], x[:, right], there[:, left], there[:, right]
+        for total, part in ((n, in_a.T @ in_b), (sxy, a.T @ b), (sx, a.T @ in_b), (sy, in_a.T @ b), (sxx, (a * a).T @ in_b), (syy, in_a.T @ (b * b))):
+            total += part
     with np.errstate(divide="ignore", invalid="ignore"):
         vx, vy = sxx - sx * sx / n, syy - sy * sy / n
         r = np.clip((sxy - sx * sy / n) / np.sqrt(vx * vy), -1.0, 1.0)
@@ -50,7 +49,7 @@ def _block_pair(rows: pa.Table) -> pa.Table:
     low, high = rows["_a"][0].as_py(), rows["_b"][0].as_py()
     own = rows["_own"].to_numpy()
     left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-    n, r = _correlations(*_matrices(rows), left, right)
+    n, r = _correlations(rows, left, right)
     if low == high:
         np.fill_diagonal(r, np.where(np.isnan(r.diagonal()), np.nan, 1.0))
     i, j = np.nonzero(n > 0)

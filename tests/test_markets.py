@@ -1,14 +1,16 @@
 import re
+import tracemalloc
 import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from helpers import assert_frames_match
 from pyspark.sql import functions as F
 
 from finlens.operators import indicators as I
-from finlens.operators.correlation import pairwise_correlation
+from finlens.operators.correlation import _block_pair, pairwise_correlation
 from finlens.plans import markets as M
 
 
@@ -295,3 +297,16 @@ def test_asset_correlation_is_the_same_for_any_block_size(spark, sf001, monkeypa
     whole = M.asset_return_correlation(spark, sf001)
     monkeypatch.setattr(M, "pairwise_correlation", lambda *args, **named: pairwise_correlation(*args, **named, block=3))
     assert_frames_match(M.asset_return_correlation(spark, sf001), whole.toPandas())
+
+
+def test_matrices_of_a_block_pair_cover_few_observations_at_a_time():
+    x = np.random.default_rng(4).normal(size=(20, 50_000))
+    days = pa.array([np.arange(x.shape[1])] * len(x))
+    whole = {"_grp": pa.nulls(len(x), pa.string()), "_item": [str(k) for k in range(len(x))], "_obs": days, "_val": pa.array(list(x)), "_own": [0] * len(x), "_a": [0] * len(x), "_b": [0] * len(x)}
+    tracemalloc.start()
+    got = _block_pair(pa.table(whole)).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(got.r.to_numpy().reshape(len(x), -1), np.corrcoef(x)) and (got.n_obs == x.shape[1]).all()
+    # All values as matrices, with the copies that the products need, took over 48 MB.
+    assert peak < 24e6
