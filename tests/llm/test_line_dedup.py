@@ -1,7 +1,10 @@
 import random
 import re
+import time
 
+from finlens.llm import line_dedup
 from finlens.llm.line_dedup import drop_repeated_lines
+from finlens.llm.tables import written
 
 
 def brute_force(rows, percent=80):
@@ -50,3 +53,30 @@ def test_odd_tables(spark):
     assert drop_repeated_lines(spark.createDataFrame([], schema)).count() == 0
     rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "a b c\nd")]
     assert sorted(r.text for r in drop_repeated_lines(spark.createDataFrame(rows, schema)).collect()) == ["a b c", "a b c", "a b c", "d"]
+
+
+def test_variants_of_a_line_make_few_pairs(spark, monkeypatch):
+    """All 300 variants resemble each other, but each needs only one earlier match."""
+    rng, pairs, compare = random.Random(3), [], line_dedup._later_of_similar
+    monkeypatch.setattr(line_dedup, "_later_of_similar", lambda found, *rest: pairs.append(found.count()) or compare(found, *rest))
+    base = [f"w{k}" for k in range(60)]
+    rows = [(i, " ".join(base[:k] + [f"x{i % 50}"] + base[k + 1 :])) for i, k in enumerate(rng.choices(range(60), k=300))]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == brute_force(rows)
+    assert sum(pairs) < 10 * len(rows)
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {name for name in files.getAllFiles().mkString(" ").split() if "/shuffle_" in name}
+
+    before = shuffled()
+    table = written(spark.range(1000).repartition(3, "id"), "numbers")
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert table.count() == 1000
