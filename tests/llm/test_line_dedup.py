@@ -2,9 +2,12 @@ import random
 import re
 import time
 
+import pyarrow as pa
+
 from finlens.llm import line_dedup
 from finlens.llm.line_dedup import drop_repeated_lines
 from finlens.llm.tables import written
+from finlens.llm.text_spans import row_groups
 
 
 def brute_force(rows, percent=80):
@@ -80,3 +83,9 @@ def test_written_tables_leave_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not shuffled() - before
     assert table.count() == 1000
+
+
+def test_groups_of_rows_are_small():
+    texts = pa.record_batch({"text": ["a" * 1000] * 10_000})
+    groups = list(row_groups(iter([texts])))
+    assert sum(g.num_rows for g in groups) == 10_000 and max(g.num_rows for g in groups) <= 1100
