@@ -69,6 +69,17 @@ def test_variants_of_a_line_make_few_pairs(spark, monkeypatch):
     assert sum(pairs) < 10 * len(rows)
 
 
+def test_variants_with_words_of_other_lines_make_few_pairs(spark, monkeypatch):
+    """Each variant has several words of its own that other lines use too, and they are rarer than those of the common passage."""
+    rng, pairs, compare = random.Random(5), [], line_dedup._later_of_similar
+    monkeypatch.setattr(line_dedup, "_later_of_similar", lambda found, *rest: pairs.append(found.count()) or compare(found, *rest))
+    base, others = [f"w{k}" for k in range(60)], [f"x{k}" for k in range(400)]
+    rows = [(i, " ".join(base + rng.sample(others, 4))) for i in range(400)]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == brute_force(rows)
+    assert sum(pairs) < 20 * len(rows)
+
+
 def test_written_tables_leave_no_shuffle_files(spark):
     files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
