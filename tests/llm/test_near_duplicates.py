@@ -96,3 +96,17 @@ def test_whole_long_text_counts():
     text = " ".join(f"x{i}" for i in range(400_000))
     values, first = nd.shingle_sets(pa.array([text, None]), 5)
     assert np.diff(first).tolist() == [399_996, 0]
+
+
+def test_texts_stay_in_place_when_few_have_candidates(spark, monkeypatch):
+    plans, write = {}, nd.written
+    monkeypatch.setattr(nd, "written", lambda df, name: plans.setdefault(name, df._jdf.queryExecution().toString()) and write(df, name))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [(1, "a b c d e f g"), (2, "a b c d e f g"), (3, "h i j k l m n")]
+        got = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert {r.doc_id: r.component_id for r in got.collect()} == {1: 1, 2: 1, 3: 3}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plans["sets"] and "SortMergeJoin" not in plans["sets"]
